@@ -174,6 +174,38 @@ class Curation:
     def core_book_genres(self) -> DataFrame:
         return model.core_book_genres(self.genre_tokens, self.core_books, self.core_genres)
 
+    SHARED_STAGES = (
+        "ranked_ratings",
+        "resolved_books",
+        "core_publishers",
+        "core_books",
+        "core_genres",
+        "author_tokens",
+        "genre_tokens",
+        "core_readers",
+        "core_ratings",
+        "core_authors",
+        "core_book_authors",
+        "core_book_genres",
+    )
+
+    def materialize(self) -> "Curation":
+        """Checkpoint the shared stages, in dependency order, to the session's
+        checkpoint folder.
+
+        Jobs that read several model tables would otherwise re-derive the whole
+        model once per reference; after this each reference is a scan of a
+        checkpointed table, and a lost executor recomputes one stage only."""
+        from shelfwise.session import checkpoint_root
+
+        checkpoint_root(self.spark)
+        for name in self.SHARED_STAGES:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        for derived in ("rating_winners", "duplicate_losers", "title_counts", "modal_titles", "title_conflicts",
+                        "title_gate_issues", "eligible_books", "kept_winners", "rejection_ledger"):
+            self.__dict__.pop(derived, None)
+        return self
+
     def core_tables(self) -> dict[str, DataFrame]:
         return {
             "core_publishers": self.core_publishers,

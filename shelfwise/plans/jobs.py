@@ -154,7 +154,7 @@ def core_book_genres(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejection_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).rejection_ledger
+    return Curation(spark, root).materialize().rejection_ledger
 
 
 # -- serving and analytics ------------------------------------------------------
@@ -162,7 +162,7 @@ def rejection_ledger(spark: SparkSession, root: str) -> DataFrame:
 def book_canonical_genres(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.serving import book_canonical_genres as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(cur.core_books, cur.core_book_genres, cur.core_genres)
 
 
@@ -175,35 +175,35 @@ def _canonical(cur: Curation) -> DataFrame:
 def book_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.serving import book_rating_stats as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(cur.core_books, cur.core_ratings)
 
 
 def genre_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.serving import genre_rating_stats as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(_canonical(cur), cur.core_ratings)
 
 
 def publisher_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.serving import publisher_rating_stats as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(cur.core_books, cur.core_publishers, cur.core_ratings)
 
 
 def author_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.serving import author_rating_stats as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(cur.core_authors, cur.core_book_authors, cur.core_ratings)
 
 
 def reader_rating_profile(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.serving import reader_rating_profile as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(cur.core_readers, cur.core_ratings)
 
 
@@ -224,14 +224,14 @@ def cooccurrence_scores(spark: SparkSession, root: str, seed: str | None = None,
     ratings, the heaviest seed the data holds."""
     from shelfwise.operators.cooccurrence import cooccurrence_scores as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(cur.core_ratings, seed if seed is not None else _default_seed(cur), positive, min_shared)
 
 
 def top_cooccurring_books(spark: SparkSession, root: str, seed: str | None = None, positive: float = 4.0, min_shared: int = 5, k: int = 10) -> DataFrame:
     from shelfwise.operators.cooccurrence import top_cooccurring_books as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(
         cur.core_ratings, cur.core_books, _canonical(cur), seed if seed is not None else _default_seed(cur), positive, min_shared, k
     )
@@ -242,14 +242,14 @@ def top_cooccurring_books(spark: SparkSession, root: str, seed: str | None = Non
 def rejected_counts(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.quality import rejected_counts as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(cur.rejection_ledger, cur.runs.ids())
 
 
 def reconcile_ratings(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     from shelfwise.operators.quality import reconcile
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     rid = cur.runs.ratings if run_id is None else run_id
     return reconcile(rid, cur.staging.ratings(rid), cur.core_ratings, cur.rejection_ledger)
 
@@ -257,7 +257,7 @@ def reconcile_ratings(spark: SparkSession, root: str, run_id: int | None = None)
 def rejection_profile(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.quality import rejection_profile as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(cur.rejection_ledger, cur.staging.load_runs(), cur.runs.ids())
 
 
@@ -270,33 +270,33 @@ def field_coverage(spark: SparkSession, root: str) -> DataFrame:
 def relationship_coverage(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.quality import relationship_coverage as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(cur.core_books, cur.core_book_authors, cur.core_book_genres)
 
 
 def table_signatures(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.quality import table_signatures as build
 
-    return build(Curation(spark, root).core_tables())
+    return build(Curation(spark, root).materialize().core_tables())
 
 
 def orphan_report(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.quality import orphan_report as build
 
-    return build(Curation(spark, root).core_tables())
+    return build(Curation(spark, root).materialize().core_tables())
 
 
 def domain_report(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.quality import domain_report as build
 
-    return build(Curation(spark, root).core_tables())
+    return build(Curation(spark, root).materialize().core_tables())
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every declared constraint of the model and the run log with its count."""
     from shelfwise.operators.constraints import MODEL_SPEC, RUN_LOG_SPEC, constraint_violations as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     tables = dict(cur.core_tables())
     tables["load_runs"] = cur.staging.load_runs()
     return build(tables, {**MODEL_SPEC, **RUN_LOG_SPEC})
@@ -308,7 +308,7 @@ def quarantined_ratings(spark: SparkSession, root: str, out_root: str | None = N
     from shelfwise.operators.quarantine import quarantine_ratings
     from shelfwise.session import fresh_work_dir
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     q = quarantine_ratings(cur.staged_ratings, cur.rejection_ledger)
     path = (out_root or fresh_work_dir(spark, "quarantine")) + "/quarantined_ratings"
     q.write.mode("overwrite").parquet(path)
@@ -352,7 +352,7 @@ def rating_serving_layouts(spark: SparkSession, root: str, out_root: str | None
     from shelfwise.plans.layouts import write_rating_layouts
     from shelfwise.session import fresh_work_dir
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     paths = write_rating_layouts(cur.core_ratings, out_root or fresh_work_dir(spark, "layouts"))
     return spark.read.parquet(paths["by_book"]).select("isbn10", "source_user_id", "score")
 
@@ -385,7 +385,7 @@ def post_refresh_quality_report(spark: SparkSession, root: str) -> DataFrame:
     bad data."""
     from shelfwise.operators import quality
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     core = cur.core_tables()
     ledger = cur.rejection_ledger
     parts = [
@@ -421,18 +421,18 @@ def post_refresh_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_readers(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.sketches import approx_distinct_readers as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(_canonical(cur), cur.core_ratings)
 
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.sketches import approx_score_quantiles as build
 
-    cur = Curation(spark, root)
+    cur = Curation(spark, root).materialize()
     return build(_canonical(cur), cur.core_ratings)
 
 
 def reader_book_components(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.graph import reader_book_components as build
 
-    return build(Curation(spark, root).core_ratings)
+    return build(Curation(spark, root).materialize().core_ratings)
