@@ -30,87 +30,92 @@ def _len_at_most(c: str, n: int) -> Column:
     return F.char_length(c) <= n
 
 
-MODEL_SPEC: dict[str, TableSpec] = {
-    "core_publishers": TableSpec(
-        not_null=["publisher_key", "publisher_name"],
-        keys=[("uq_publisher_key", ["publisher_key"], True)],
-        checks=[("publisher_name_length", _len_at_most("publisher_name", 500))],
-    ),
-    "core_authors": TableSpec(
-        not_null=["author_key", "author_name"],
-        keys=[("uq_author_key", ["author_key"], True)],
-        checks=[("author_name_length", _len_at_most("author_name", 500))],
-    ),
-    "core_genres": TableSpec(
-        not_null=["genre_name", "canonical_genre"],
-        keys=[("uq_genre_name", ["genre_name"], True)],
-        checks=[("genre_name_length", _len_at_most("genre_name", 255)), ("canonical_genre_length", _len_at_most("canonical_genre", 100))],
-    ),
-    "core_books": TableSpec(
-        not_null=["isbn10", "title", "metadata_source"],
-        keys=[("pk_book_isbn10", ["isbn10"], False)],
-        checks=[
-            ("isbn10_valid", is_valid_isbn10("isbn10")),
-            ("title_length", _len_at_most("title", 500)),
-            ("published_year_range", F.col("published_year").between(1450, 2200)),
-            ("language_code_length", _len_at_most("language_code", 10)),
-            ("metadata_source_enum", F.col("metadata_source").isin("ratings", "amazon_metadata", "bx_metadata", "combined")),
-        ],
-        references=[("fk_book_publisher", "publisher_key", "core_publishers", "publisher_key")],
-    ),
-    "core_readers": TableSpec(
-        not_null=["source_user_id"],
-        keys=[("uq_reader_source_user_id", ["source_user_id"], True)],
-        checks=[("source_user_id_length", _len_at_most("source_user_id", 50))],
-    ),
-    "core_ratings": TableSpec(
-        not_null=["isbn10", "source_user_id", "score", "source_staging_rating_id"],
-        keys=[
-            ("pk_rating_book_reader", ["isbn10", "source_user_id"], True),
-            ("uq_rating_staging_row", ["source_staging_rating_id"], False),
-        ],
-        checks=[
-            ("score_range", F.col("score").between(1.0, 5.0)),
-            ("helpful_yes_within_total", F.col("helpful_yes") <= F.col("helpful_total")),
-            ("helpful_counts_unsigned", (F.col("helpful_yes") >= 0) & (F.col("helpful_total") >= 0)),
-        ],
-        references=[
-            ("fk_rating_book", "isbn10", "core_books", "isbn10"),
-            ("fk_rating_reader", "source_user_id", "core_readers", "source_user_id"),
-        ],
-    ),
-    "core_book_authors": TableSpec(
-        not_null=["isbn10", "author_key"],
-        keys=[("pk_book_author", ["isbn10", "author_key"], False)],
-        references=[
-            ("fk_book_author_book", "isbn10", "core_books", "isbn10"),
-            ("fk_book_author_author", "author_key", "core_authors", "author_key"),
-        ],
-    ),
-    "core_book_genres": TableSpec(
-        not_null=["isbn10", "genre_name"],
-        keys=[("pk_book_genre", ["isbn10", "genre_name"], False)],
-        references=[
-            ("fk_book_genre_book", "isbn10", "core_books", "isbn10"),
-            ("fk_book_genre_genre", "genre_name", "core_genres", "genre_name"),
-        ],
-    ),
-}
+def model_spec() -> dict[str, TableSpec]:
+    """Constraints of the eight model tables."""
+    return {
+        "core_publishers": TableSpec(
+            not_null=["publisher_key", "publisher_name"],
+            keys=[("uq_publisher_key", ["publisher_key"], True)],
+            checks=[("publisher_name_length", _len_at_most("publisher_name", 500))],
+        ),
+        "core_authors": TableSpec(
+            not_null=["author_key", "author_name"],
+            keys=[("uq_author_key", ["author_key"], True)],
+            checks=[("author_name_length", _len_at_most("author_name", 500))],
+        ),
+        "core_genres": TableSpec(
+            not_null=["genre_name", "canonical_genre"],
+            keys=[("uq_genre_name", ["genre_name"], True)],
+            checks=[("genre_name_length", _len_at_most("genre_name", 255)), ("canonical_genre_length", _len_at_most("canonical_genre", 100))],
+        ),
+        "core_books": TableSpec(
+            not_null=["isbn10", "title", "metadata_source"],
+            keys=[("pk_book_isbn10", ["isbn10"], False)],
+            checks=[
+                ("isbn10_valid", is_valid_isbn10("isbn10")),
+                ("title_length", _len_at_most("title", 500)),
+                ("published_year_range", F.col("published_year").between(1450, 2200)),
+                ("language_code_length", _len_at_most("language_code", 10)),
+                ("metadata_source_enum", F.col("metadata_source").isin("ratings", "amazon_metadata", "bx_metadata", "combined")),
+            ],
+            references=[("fk_book_publisher", "publisher_key", "core_publishers", "publisher_key")],
+        ),
+        "core_readers": TableSpec(
+            not_null=["source_user_id"],
+            keys=[("uq_reader_source_user_id", ["source_user_id"], True)],
+            checks=[("source_user_id_length", _len_at_most("source_user_id", 50))],
+        ),
+        "core_ratings": TableSpec(
+            not_null=["isbn10", "source_user_id", "score", "source_staging_rating_id"],
+            keys=[
+                ("pk_rating_book_reader", ["isbn10", "source_user_id"], True),
+                ("uq_rating_staging_row", ["source_staging_rating_id"], False),
+            ],
+            checks=[
+                ("score_range", F.col("score").between(1.0, 5.0)),
+                ("helpful_yes_within_total", F.col("helpful_yes") <= F.col("helpful_total")),
+                ("helpful_counts_unsigned", (F.col("helpful_yes") >= 0) & (F.col("helpful_total") >= 0)),
+            ],
+            references=[
+                ("fk_rating_book", "isbn10", "core_books", "isbn10"),
+                ("fk_rating_reader", "source_user_id", "core_readers", "source_user_id"),
+            ],
+        ),
+        "core_book_authors": TableSpec(
+            not_null=["isbn10", "author_key"],
+            keys=[("pk_book_author", ["isbn10", "author_key"], False)],
+            references=[
+                ("fk_book_author_book", "isbn10", "core_books", "isbn10"),
+                ("fk_book_author_author", "author_key", "core_authors", "author_key"),
+            ],
+        ),
+        "core_book_genres": TableSpec(
+            not_null=["isbn10", "genre_name"],
+            keys=[("pk_book_genre", ["isbn10", "genre_name"], False)],
+            references=[
+                ("fk_book_genre_book", "isbn10", "core_books", "isbn10"),
+                ("fk_book_genre_genre", "genre_name", "core_genres", "genre_name"),
+            ],
+        ),
+    }
 
-RUN_LOG_SPEC: dict[str, TableSpec] = {
-    "load_runs": TableSpec(
-        not_null=["ingestion_run_id", "source_name", "source_file", "started_at", "status"],
-        keys=[("pk_ingestion_run", ["ingestion_run_id"], False)],
-        checks=[
-            ("status_enum", F.col("status").isin("loading", "loaded", "failed")),
-            ("source_sha256_hex", F.col("source_sha256").rlike(r"^[0-9a-fA-F]{64}\z")),
-        ],
-    ),
-}
+def run_log_spec() -> dict[str, TableSpec]:
+    """Constraints of the load-run log."""
+    return {
+        "load_runs": TableSpec(
+            not_null=["ingestion_run_id", "source_name", "source_file", "started_at", "status"],
+            keys=[("pk_ingestion_run", ["ingestion_run_id"], False)],
+            checks=[
+                ("status_enum", F.col("status").isin("loading", "loaded", "failed")),
+                ("source_sha256_hex", F.col("source_sha256").rlike(r"^[0-9a-fA-F]{64}\z")),
+            ],
+        ),
+    }
 
 
-def constraint_violations(tables: dict[str, DataFrame], spec: dict[str, TableSpec] = MODEL_SPEC) -> DataFrame:
+def constraint_violations(tables: dict[str, DataFrame], spec: dict[str, TableSpec] | None = None) -> DataFrame:
     """(table, constraint, kind, violation_count), one row per declared constraint."""
+    spec = model_spec() if spec is None else spec
     parts: list[DataFrame] = []
     for name, ts in spec.items():
         if name not in tables:

@@ -104,15 +104,17 @@ def relationship_coverage(books: DataFrame, book_authors: DataFrame, book_genres
     )
 
 
-SIGNATURE_COLUMNS = {
-    "book_signature": ("core_books", ["isbn10", "title", "published_year", "language_code", "metadata_source"]),
-    "rating_signature": (
-        "core_ratings",
-        ["isbn10", "source_user_id", "score", F.date_format("review_time", "yyyy-MM-dd"), "helpful_yes", "helpful_total"],
-    ),
-    "book_author_signature": ("core_book_authors", ["isbn10", "author_key"]),
-    "book_genre_signature": ("core_book_genres", ["isbn10", "genre_name"]),
-}
+def signature_columns() -> dict:
+    """Business columns hashed into each content signature."""
+    return {
+        "book_signature": ("core_books", ["isbn10", "title", "published_year", "language_code", "metadata_source"]),
+        "rating_signature": (
+            "core_ratings",
+            ["isbn10", "source_user_id", "score", F.date_format("review_time", "yyyy-MM-dd"), "helpful_yes", "helpful_total"],
+        ),
+        "book_author_signature": ("core_book_authors", ["isbn10", "author_key"]),
+        "book_genre_signature": ("core_book_genres", ["isbn10", "genre_name"]),
+    }
 COUNT_TABLES = {
     "book_count": "core_books",
     "reader_count": "core_readers",
@@ -132,7 +134,7 @@ def table_signatures(core: dict[str, DataFrame]) -> DataFrame:
                 F.lit(metric).alias("metric"), "metric_value"
             )
         )
-    for metric, (table, cols) in SIGNATURE_COLUMNS.items():
+    for metric, (table, cols) in signature_columns().items():
         parts.append(core[table].agg(crc32_signature(cols).alias("metric_value")).select(F.lit(metric).alias("metric"), "metric_value"))
     return _union(parts)
 

@@ -19,48 +19,57 @@ from shelfwise.sources.schemas import AMAZON_BOOKS, BX_BOOKS, RATINGS
 from shelfwise.sources.staging import Staging
 
 
-def latest_loaded_runs(spark: SparkSession, root: str) -> DataFrame:
+def _curation(spark: SparkSession, root: str, given: Curation | None, materialize: bool) -> Curation:
+    """The given curation (shared by a caller running several jobs), or a new
+    one; jobs that read several model tables checkpoint its shared stages."""
+    if given is not None:
+        return given
     cur = Curation(spark, root)
+    return cur.materialize() if materialize else cur
+
+
+def latest_loaded_runs(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    cur = _curation(spark, root, curation, False)
     cur.runs  # fails, naming the source, when a source has no loaded run
     return _latest_loaded_runs(Staging(spark, root).load_runs())
 
 
-def _rule_job(spark: SparkSession, root: str, spec, rules) -> DataFrame:
-    cur = Curation(spark, root)
+def _rule_job(spark: SparkSession, root: str, spec, rules, curation: Curation | None = None) -> DataFrame:
+    cur = _curation(spark, root, curation, False)
     stg = cur.staging.staged(spec, cur.runs.as_dict()[spec.source_name])
     return audit.rule_rows(stg, spec.id_column, rules)
 
 
-def audit_rating_identifiers(spark: SparkSession, root: str) -> DataFrame:
-    return _rule_job(spark, root, RATINGS, audit.identifier_rules())
+def audit_rating_identifiers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _rule_job(spark, root, RATINGS, audit.identifier_rules(), curation)
 
 
-def audit_bx_identifiers(spark: SparkSession, root: str) -> DataFrame:
-    return _rule_job(spark, root, BX_BOOKS, audit.identifier_rules())
+def audit_bx_identifiers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _rule_job(spark, root, BX_BOOKS, audit.identifier_rules(), curation)
 
 
-def audit_user_ids(spark: SparkSession, root: str) -> DataFrame:
-    return _rule_job(spark, root, RATINGS, [audit.user_id_rule()])
+def audit_user_ids(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _rule_job(spark, root, RATINGS, [audit.user_id_rule()], curation)
 
 
-def audit_scores(spark: SparkSession, root: str) -> DataFrame:
-    return _rule_job(spark, root, RATINGS, [audit.score_rule()])
+def audit_scores(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _rule_job(spark, root, RATINGS, [audit.score_rule()], curation)
 
 
-def audit_review_dates(spark: SparkSession, root: str) -> DataFrame:
-    return _rule_job(spark, root, RATINGS, [audit.review_date_rule()])
+def audit_review_dates(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _rule_job(spark, root, RATINGS, [audit.review_date_rule()], curation)
 
 
-def audit_helpfulness(spark: SparkSession, root: str) -> DataFrame:
-    return _rule_job(spark, root, RATINGS, [audit.helpfulness_rule()])
+def audit_helpfulness(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _rule_job(spark, root, RATINGS, [audit.helpfulness_rule()], curation)
 
 
-def audit_metadata_titles(spark: SparkSession, root: str) -> DataFrame:
-    return _rule_job(spark, root, AMAZON_BOOKS, [audit.missing_title_rule()])
+def audit_metadata_titles(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _rule_job(spark, root, AMAZON_BOOKS, [audit.missing_title_rule()], curation)
 
 
-def audit_published_years(spark: SparkSession, root: str, as_of_year: int = 2026) -> DataFrame:
-    cur = Curation(spark, root, as_of_year=as_of_year)
+def audit_published_years(spark: SparkSession, root: str, as_of_year: int = 2026, curation: Curation | None = None) -> DataFrame:
+    cur = (curation or Curation(spark, root, as_of_year=as_of_year))
     parts = []
     for spec, dot_zero in ((AMAZON_BOOKS, False), (BX_BOOKS, True)):
         stg = cur.staging.staged(spec, cur.runs.as_dict()[spec.source_name])
@@ -69,100 +78,100 @@ def audit_published_years(spark: SparkSession, root: str, as_of_year: int = 2026
     return parts[0].unionByName(parts[1])
 
 
-def typed_ratings(spark: SparkSession, root: str) -> DataFrame:
+def typed_ratings(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.cleaning import TYPED_RATING_COLUMNS
 
-    return Curation(spark, root).typed_ratings.select(*TYPED_RATING_COLUMNS)
+    return _curation(spark, root, curation, False).typed_ratings.select(*TYPED_RATING_COLUMNS)
 
 
-def rating_winners(spark: SparkSession, root: str) -> DataFrame:
+def rating_winners(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.cleaning import TYPED_RATING_COLUMNS
 
-    return Curation(spark, root).rating_winners.select(*TYPED_RATING_COLUMNS)
+    return _curation(spark, root, curation, False).rating_winners.select(*TYPED_RATING_COLUMNS)
 
 
-def title_identifier_map(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).title_identifier_map
+def title_identifier_map(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).title_identifier_map
 
 
-def link_amazon_titles(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).amazon_links.select("staging_amazon_book_id", "isbn10", "outcome")
+def link_amazon_titles(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).amazon_links.select("staging_amazon_book_id", "isbn10", "outcome")
 
 
-def modal_titles(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).modal_titles
+def modal_titles(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).modal_titles
 
 
-def title_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).title_conflicts
+def title_conflicts(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).title_conflicts
 
 
-def best_bx_metadata(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).best_bx
+def best_bx_metadata(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).best_bx
 
 
-def best_amazon_metadata(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).best_amazon
+def best_amazon_metadata(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).best_amazon
 
 
-def resolve_books(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).resolved_books
+def resolve_books(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).resolved_books
 
 
-def title_gate_issues(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).title_gate_issues.drop("ingestion_run_id")
+def title_gate_issues(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).title_gate_issues.drop("ingestion_run_id")
 
 
-def author_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).author_tokens
+def author_tokens(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).author_tokens
 
 
-def genre_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).genre_tokens
+def genre_tokens(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).genre_tokens
 
 
-def core_genres(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).core_genres
+def core_genres(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).core_genres
 
 
-def core_publishers(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).core_publishers
+def core_publishers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).core_publishers
 
 
-def core_books(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).core_books
+def core_books(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).core_books
 
 
-def core_readers(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).core_readers
+def core_readers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).core_readers
 
 
-def core_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).core_ratings
+def core_ratings(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).core_ratings
 
 
-def core_authors(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).core_authors
+def core_authors(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).core_authors
 
 
-def core_book_authors(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).core_book_authors
+def core_book_authors(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).core_book_authors
 
 
-def core_book_genres(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).core_book_genres
+def core_book_genres(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, False).core_book_genres
 
 
-def rejection_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return Curation(spark, root).materialize().rejection_ledger
+def rejection_ledger(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    return _curation(spark, root, curation, True).rejection_ledger
 
 
 # -- serving and analytics ------------------------------------------------------
 
-def book_canonical_genres(spark: SparkSession, root: str) -> DataFrame:
+def book_canonical_genres(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.serving import book_canonical_genres as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(cur.core_books, cur.core_book_genres, cur.core_genres)
 
 
@@ -172,45 +181,45 @@ def _canonical(cur: Curation) -> DataFrame:
     return build(cur.core_books, cur.core_book_genres, cur.core_genres)
 
 
-def book_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+def book_rating_stats(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.serving import book_rating_stats as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(cur.core_books, cur.core_ratings)
 
 
-def genre_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+def genre_rating_stats(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.serving import genre_rating_stats as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(_canonical(cur), cur.core_ratings)
 
 
-def publisher_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+def publisher_rating_stats(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.serving import publisher_rating_stats as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(cur.core_books, cur.core_publishers, cur.core_ratings)
 
 
-def author_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+def author_rating_stats(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.serving import author_rating_stats as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(cur.core_authors, cur.core_book_authors, cur.core_ratings)
 
 
-def reader_rating_profile(spark: SparkSession, root: str) -> DataFrame:
+def reader_rating_profile(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.serving import reader_rating_profile as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(cur.core_readers, cur.core_ratings)
 
 
-def metadata_source_mix(spark: SparkSession, root: str) -> DataFrame:
+def metadata_source_mix(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.serving import metadata_source_mix as build
 
-    return build(Curation(spark, root).core_books)
+    return build(_curation(spark, root, curation, False).core_books)
 
 
 def _default_seed(cur: Curation) -> DataFrame:
@@ -219,19 +228,19 @@ def _default_seed(cur: Curation) -> DataFrame:
     return most_rated_book(cur.core_ratings)
 
 
-def cooccurrence_scores(spark: SparkSession, root: str, seed: str | None = None, positive: float = 4.0, min_shared: int = 5) -> DataFrame:
+def cooccurrence_scores(spark: SparkSession, root: str, seed: str | None = None, positive: float = 4.0, min_shared: int = 5, curation: Curation | None = None) -> DataFrame:
     """Co-occurrence for ``seed``; by default the book with the most positive
     ratings, the heaviest seed the data holds."""
     from shelfwise.operators.cooccurrence import cooccurrence_scores as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(cur.core_ratings, seed if seed is not None else _default_seed(cur), positive, min_shared)
 
 
-def top_cooccurring_books(spark: SparkSession, root: str, seed: str | None = None, positive: float = 4.0, min_shared: int = 5, k: int = 10) -> DataFrame:
+def top_cooccurring_books(spark: SparkSession, root: str, seed: str | None = None, positive: float = 4.0, min_shared: int = 5, k: int = 10, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.cooccurrence import top_cooccurring_books as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(
         cur.core_ratings, cur.core_books, _canonical(cur), seed if seed is not None else _default_seed(cur), positive, min_shared, k
     )
@@ -239,76 +248,76 @@ def top_cooccurring_books(spark: SparkSession, root: str, seed: str | None = Non
 
 # -- quality --------------------------------------------------------------------
 
-def rejected_counts(spark: SparkSession, root: str) -> DataFrame:
+def rejected_counts(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import rejected_counts as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(cur.rejection_ledger, cur.runs.ids())
 
 
-def reconcile_ratings(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+def reconcile_ratings(spark: SparkSession, root: str, run_id: int | None = None, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import reconcile
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     rid = cur.runs.ratings if run_id is None else run_id
     return reconcile(rid, cur.staging.ratings(rid), cur.core_ratings, cur.rejection_ledger)
 
 
-def rejection_profile(spark: SparkSession, root: str) -> DataFrame:
+def rejection_profile(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import rejection_profile as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(cur.rejection_ledger, cur.staging.load_runs(), cur.runs.ids())
 
 
-def field_coverage(spark: SparkSession, root: str) -> DataFrame:
+def field_coverage(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import field_coverage as build
 
-    return build(Curation(spark, root).core_books)
+    return build(_curation(spark, root, curation, False).core_books)
 
 
-def relationship_coverage(spark: SparkSession, root: str) -> DataFrame:
+def relationship_coverage(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import relationship_coverage as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(cur.core_books, cur.core_book_authors, cur.core_book_genres)
 
 
-def table_signatures(spark: SparkSession, root: str) -> DataFrame:
+def table_signatures(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import table_signatures as build
 
-    return build(Curation(spark, root).materialize().core_tables())
+    return build(_curation(spark, root, curation, True).core_tables())
 
 
-def orphan_report(spark: SparkSession, root: str) -> DataFrame:
+def orphan_report(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import orphan_report as build
 
-    return build(Curation(spark, root).materialize().core_tables())
+    return build(_curation(spark, root, curation, True).core_tables())
 
 
-def domain_report(spark: SparkSession, root: str) -> DataFrame:
+def domain_report(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import domain_report as build
 
-    return build(Curation(spark, root).materialize().core_tables())
+    return build(_curation(spark, root, curation, True).core_tables())
 
 
-def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     """Every declared constraint of the model and the run log with its count."""
-    from shelfwise.operators.constraints import MODEL_SPEC, RUN_LOG_SPEC, constraint_violations as build
+    from shelfwise.operators.constraints import constraint_violations as build, model_spec, run_log_spec
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     tables = dict(cur.core_tables())
     tables["load_runs"] = cur.staging.load_runs()
-    return build(tables, {**MODEL_SPEC, **RUN_LOG_SPEC})
+    return build(tables, {**model_spec(), **run_log_spec()})
 
 
-def quarantined_ratings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def quarantined_ratings(spark: SparkSession, root: str, out_root: str | None = None, curation: Curation | None = None) -> DataFrame:
     """Raw staged rows of the selected ratings run with a reject_record issue and
     all their reasons, written to their own table and read back."""
     from shelfwise.operators.quarantine import quarantine_ratings
     from shelfwise.session import fresh_work_dir
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     q = quarantine_ratings(cur.staged_ratings, cur.rejection_ledger)
     path = (out_root or fresh_work_dir(spark, "quarantine")) + "/quarantined_ratings"
     q.write.mode("overwrite").parquet(path)
@@ -346,13 +355,13 @@ def compare_snapshots(spark: SparkSession, root: str, warehouse_root: str | None
     return compare(first, second)
 
 
-def rating_serving_layouts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def rating_serving_layouts(spark: SparkSession, root: str, out_root: str | None = None, curation: Curation | None = None) -> DataFrame:
     """Write the book-first and reader-first copies of the ratings and return the
     book-first copy read back."""
     from shelfwise.plans.layouts import write_rating_layouts
     from shelfwise.session import fresh_work_dir
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     paths = write_rating_layouts(cur.core_ratings, out_root or fresh_work_dir(spark, "layouts"))
     return spark.read.parquet(paths["by_book"]).select("isbn10", "source_user_id", "score")
 
@@ -377,7 +386,7 @@ def ratings_run_diff(spark: SparkSession, root: str, old_run: int | None = None,
     return diff(both, int(old_run), int(new_run))
 
 
-def post_refresh_quality_report(spark: SparkSession, root: str) -> DataFrame:
+def post_refresh_quality_report(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     """The post-refresh quality job as one long table: (report, item, value).
 
     Orphan checks, domain checks, reconciliation, rejection profile, field and
@@ -385,7 +394,7 @@ def post_refresh_quality_report(spark: SparkSession, root: str) -> DataFrame:
     bad data."""
     from shelfwise.operators import quality
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     core = cur.core_tables()
     ledger = cur.rejection_ledger
     parts = [
@@ -418,21 +427,21 @@ def post_refresh_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 # -- approximate and graph analytics ---------------------------------------------
 
-def approx_distinct_readers(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_readers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.sketches import approx_distinct_readers as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(_canonical(cur), cur.core_ratings)
 
 
-def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.sketches import approx_score_quantiles as build
 
-    cur = Curation(spark, root).materialize()
+    cur = _curation(spark, root, curation, True)
     return build(_canonical(cur), cur.core_ratings)
 
 
-def reader_book_components(spark: SparkSession, root: str) -> DataFrame:
+def reader_book_components(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.graph import reader_book_components as build
 
-    return build(Curation(spark, root).materialize().core_ratings)
+    return build(_curation(spark, root, curation, True).core_ratings)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators import quality
-from shelfwise.operators.constraints import MODEL_SPEC, constraint_violations
+from shelfwise.operators.constraints import constraint_violations, model_spec
 from shelfwise.operators.runs import SelectedRuns, select_runs
 from shelfwise.plans.curation import DEFAULT_AS_OF_YEAR, Curation
 from shelfwise.sources.staging import Staging
@@ -243,7 +243,7 @@ def refresh_core(
         cur.rejection_ledger.write.mode("overwrite").partitionBy("ingestion_run_id").parquet(ledger_path)
         ledger = spark.read.parquet(ledger_path)
 
-        bad = [r for r in constraint_violations(core, MODEL_SPEC).where(F.col("violation_count") > 0).collect()]
+        bad = [r for r in constraint_violations(core, model_spec()).where(F.col("violation_count") > 0).collect()]
         if bad:
             detail = ", ".join(f"{r['table']}.{r['constraint']}={r['violation_count']}" for r in bad)
             raise PublishBlocked("constraint violations: " + detail)

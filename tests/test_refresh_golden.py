@@ -1,0 +1,108 @@
+"""End to end on the hand-made snapshot: every count and outcome is known."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from golden import A, B, C, D, RUN_IDS, write_golden
+from shelfwise.operators import quality
+from shelfwise.plans import jobs
+from shelfwise.plans.curation import Curation
+from shelfwise.plans.refresh import Warehouse, refresh_core
+
+
+@pytest.fixture(scope="module")
+def golden_root(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("golden"))
+    write_golden(spark, root)
+    return root
+
+
+@pytest.fixture(scope="module")
+def cur(spark, golden_root):
+    return Curation(spark, golden_root).materialize()
+
+
+def test_model_counts(cur):
+    core = cur.core_tables()
+    counts = {k: v.count() for k, v in core.items()}
+    assert counts["core_books"] == 4
+    assert counts["core_readers"] == 4
+    assert counts["core_ratings"] == 5
+    assert counts["core_book_authors"] == 4
+    assert counts["core_book_genres"] == 4
+    assert counts["core_publishers"] == 4 and counts["core_authors"] == 4 and counts["core_genres"] == 4
+
+
+def test_winner_and_nulled_helpfulness(cur):
+    r = {(x["isbn10"], x["source_user_id"]): x for x in cur.core_ratings.collect()}
+    assert str(r[(A, "a")]["score"]) == "5.0"
+    assert r[(B, "b")]["helpful_yes"] is None and r[(B, "b")]["helpful_total"] is None
+
+
+def test_ledger(cur):
+    ledger = cur.rejection_ledger.collect()
+    assert len(ledger) == 16
+    by_table = {}
+    for x in ledger:
+        by_table.setdefault(x["source_table"], []).append(x["reason_code"])
+    assert sorted(by_table["stg_amazon_rating"]) == sorted(
+        ["duplicate_user_book_rating", "invalid_helpfulness", "unsupported_asin", "invalid_isbn10", "invalid_user_id",
+         "invalid_score", "missing_book_title", "invalid_score", "invalid_review_date"]
+    )
+    assert sorted(by_table["stg_amazon_book"]) == sorted(
+        ["invalid_published_year", "ambiguous_title_mapping", "unmatched_title", "missing_title"]
+    )
+    assert sorted(by_table["stg_bx_book"]) == sorted(["invalid_published_year", "unsupported_asin", "invalid_isbn10"])
+    counts = {x[0]: x[1] for x in quality.rejected_counts(cur.rejection_ledger, cur.runs.ids()).collect()}
+    assert counts == {RUN_IDS["amazon_ratings"]: 8, RUN_IDS["amazon_books"]: 3, RUN_IDS["bx_books"]: 2}
+
+
+def test_books_traced(cur):
+    books = {b["isbn10"]: b for b in cur.core_books.collect()}
+    assert books[A]["title"] == "Book A" and books[A]["published_year"] == 2005 and books[A]["metadata_source"] == "combined"
+    assert books[B]["metadata_source"] == "combined" and books[B]["published_year"] == 2002
+    assert books[C]["description"] is None and books[C]["published_year"] is None and books[C]["metadata_source"] == "bx_metadata"
+    assert books[D]["published_year"] == 2001 and books[D]["metadata_source"] == "bx_metadata"
+    canon = {(x["isbn10"], x["canonical_genre"]) for x in jobs.book_canonical_genres(None, None, curation=cur).collect()}
+    assert canon == {(A, "technology-computers"), (B, "science"), (C, "mystery"), (D, "fiction")}
+    stats = {x["isbn10"]: (x["rating_count"], str(x["average_score"])) for x in jobs.book_rating_stats(None, None, curation=cur).collect()}
+    assert stats == {A: (1, "5.00"), B: (2, "4.25"), C: (1, "5.00"), D: (1, "4.50")}
+
+
+def test_reports_clean(spark, golden_root, cur):
+    rec = jobs.reconcile_ratings(spark, golden_root, curation=cur).first()
+    assert (rec["staged_rows"], rec["accepted_rows"], rec["rejected_rows"], rec["unexplained_rows"]) == (13, 5, 8, 0)
+    assert all(r["violation_count"] == 0 for r in jobs.orphan_report(spark, golden_root, curation=cur).collect())
+    assert all(r["violation_count"] == 0 for r in jobs.domain_report(spark, golden_root, curation=cur).collect())
+    cov = jobs.field_coverage(spark, golden_root, curation=cur).first()
+    assert (cov["books_without_description"], cov["books_without_published_year"]) == (2, 1)
+    assert (cov["books_without_publisher"], cov["books_without_language"]) == (0, 0)
+
+
+def test_cooccurrence(spark, golden_root, cur):
+    assert jobs.cooccurrence_scores(spark, golden_root, seed=A, curation=cur).count() == 0
+    rows = jobs.top_cooccurring_books(spark, golden_root, seed=A, min_shared=1, curation=cur).collect()
+    assert [(r["position"], r["isbn10"], r["shared_positive_readers"], str(r["average_candidate_score"]), r["canonical_genres"]) for r in rows] == [
+        (1, B, 1, "4.50", "science")
+    ]
+    assert jobs.cooccurrence_scores(spark, golden_root, seed="0000000000", min_shared=1, curation=cur).count() == 0
+
+
+def test_refresh_is_repeatable_and_failure_keeps_snapshot(spark, golden_root, tmp_path):
+    wh_root = str(tmp_path / "warehouse")
+    first = refresh_core(spark, golden_root, wh_root).first()
+    assert first["status"] == "succeeded" and first["books_loaded"] == 4 and first["ratings_loaded"] == 5
+    assert (first["ratings_rows_rejected"], first["amazon_rows_rejected"], first["bx_rows_rejected"]) == (8, 3, 2)
+    wh = Warehouse(spark, wh_root)
+    before = wh.latest_succeeded()
+    failed = refresh_core(spark, golden_root, wh_root, _fail_before_publish=True).first()
+    assert failed["status"] == "failed" and "stopped" in failed["error_message"]
+    assert wh.latest_succeeded() == before
+    second = refresh_core(spark, golden_root, wh_root).first()
+    assert second["status"] == "succeeded"
+    cmp = quality.compare_snapshots(
+        quality.table_signatures(wh.core(before)), quality.table_signatures(wh.core(wh.latest_succeeded()))
+    ).collect()
+    assert len(cmp) == 9 and all(r["matches"] for r in cmp)
+    assert wh.ledger().count() == 16
+    assert {r["ingestion_run_id"]: r["rows_rejected"] for r in wh.run_rejections().collect()} == {11: 8, 12: 3, 13: 2}
