@@ -445,3 +445,11 @@ def reader_book_components(spark: SparkSession, root: str, curation: Curation |
     from shelfwise.operators.graph import reader_book_components as build
 
     return build(_curation(spark, root, curation, True).core_ratings)
+
+
+def rating_score_model(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    """Predicted scores of held-out core ratings from reader and book factors."""
+    from shelfwise.operators.factorization import predict_held_out_scores
+
+    cur = _curation(spark, root, curation, True)
+    return predict_held_out_scores(cur.core_ratings)

@@ -144,3 +144,27 @@ def test_sketch_bounds(spark):
         for q, v in ((0.5, r["median_score"]), (0.9, r["p90_score"])):
             positions = [i for i, x in enumerate(s) if x == v]
             assert positions and min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
+
+
+def test_rating_model_beats_the_mean_on_structured_scores(spark):
+    """Made-up ratings where taste depends on reader and book groups."""
+    from decimal import Decimal
+
+    from shelfwise.operators.factorization import predict_held_out_scores
+
+    rnd = random.Random(11)
+    rows = []
+    for u in range(120):
+        for b in range(60):
+            if rnd.random() < 0.5:
+                liked = (u % 2) == (b % 2)
+                s = 4.5 if liked else 1.5
+                s = min(5.0, max(1.0, s + rnd.choice([-0.5, 0.0, 0.5])))
+                rows.append((f"B{b:03d}", f"u{u}", Decimal(str(s))))
+    ratings = spark.createDataFrame(rows, "isbn10 string, source_user_id string, score decimal(2,1)")
+    pred = predict_held_out_scores(ratings, rank=4, reg=0.1, bias_reg=5.0).toPandas()
+    assert len(pred) > 100
+    err = ((pred["predicted_score"] - pred["score"].astype(float)) ** 2).mean() ** 0.5
+    mean = sum(float(r[2]) for r in rows) / len(rows)
+    base = ((mean - pred["score"].astype(float)) ** 2).mean() ** 0.5
+    assert err < 0.6 * base
