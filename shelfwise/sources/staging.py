@@ -30,15 +30,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan that yields fewer splits than the cluster has cores.
 
     A single large Parquet row group is one split, which would leave every row
-    rule of a run to one task.  Large inputs have many splits and pass through
-    unchanged, so this costs nothing at scale.
+    rule of a run to one task.  Such a scan is round-robined over the cores and
+    checkpointed: without the checkpoint, Catalyst pushes rule filters below the
+    repartition, back into the single scan task.  Large inputs have many splits
+    and pass through unchanged, so this costs nothing at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    from shelfwise.session import checkpoint_root
+
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        checkpoint_root(spark)
+        return df.repartition(cores).checkpoint()
     return df
 
 
