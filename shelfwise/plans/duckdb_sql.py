@@ -409,6 +409,45 @@ TOP_COOCCURRING_BOOKS = _with(
     "FROM cooc c LEFT JOIN books b USING (isbn10) ORDER BY position LIMIT 10"
 )
 
+
+RATINGS_RUN_DIFF = f"""
+WITH runs AS (
+  SELECT ingestion_run_id FROM load_runs WHERE source_name = 'amazon_ratings' AND status = 'loaded'
+  ORDER BY ingestion_run_id DESC LIMIT 2),
+old_new AS (SELECT min(ingestion_run_id) AS old_run, max(ingestion_run_id) AS new_run FROM runs),
+rr AS (SELECT * FROM staged_ratings WHERE ingestion_run_id IN (SELECT ingestion_run_id FROM runs)),
+ok AS (
+  SELECT staging_rating_id, ingestion_run_id, upper(trim(identifier_raw, ' ')) AS isbn10,
+    trim(user_id_raw, ' ') AS source_user_id, CAST(round({_score_text('score_raw')}, 1) AS DECIMAL(2,1)) AS score,
+    CASE WHEN NOT {_blank('review_time_raw')} THEN CAST(strptime(review_time_raw, '%Y-%m-%d') AS DATE) END AS review_time
+  FROM rr
+  WHERE {_isbn_issue('identifier_raw')} IS NULL
+    AND NOT ({_blank('user_id_raw')} OR length(trim(user_id_raw, ' ')) > 50)
+    AND {_score_valid('score_raw')} AND {_date_valid('review_time_raw')}),
+win AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ingestion_run_id, isbn10, {_ck('source_user_id')}
+    ORDER BY review_time DESC NULLS LAST, staging_rating_id DESC) AS rk FROM ok) WHERE rk = 1),
+pairs AS (
+  SELECT isbn10, min(source_user_id) AS source_user_id,
+    max(CASE WHEN ingestion_run_id = (SELECT old_run FROM old_new) THEN score END) AS old_score,
+    max(CASE WHEN ingestion_run_id = (SELECT new_run FROM old_new) THEN score END) AS new_score,
+    bool_or(ingestion_run_id = (SELECT old_run FROM old_new)) AS in_old,
+    bool_or(ingestion_run_id = (SELECT new_run FROM old_new)) AS in_new
+  FROM win GROUP BY isbn10, {_ck('source_user_id')})
+SELECT isbn10, source_user_id,
+  CASE WHEN in_old AND NOT in_new THEN 'removed' WHEN in_new AND NOT in_old THEN 'added' ELSE 'changed' END AS change,
+  old_score, new_score
+FROM pairs WHERE NOT (in_old AND in_new AND old_score = new_score)
+"""
+
+QUARANTINED_RATINGS = _with(
+    "SELECT q.staging_rating_id, r.identifier_raw, r.title_raw, r.user_id_raw, r.score_raw, r.review_time_raw, "
+    "r.review_summary_raw, r.helpful_yes_raw, r.helpful_total_raw, q.reasons FROM ("
+    "SELECT source_record_id AS staging_rating_id, list_sort(list(DISTINCT reason_code)) AS reasons FROM ledger "
+    "WHERE source_table = 'stg_amazon_rating' GROUP BY 1 HAVING bool_or(disposition = 'reject_record')) q "
+    "JOIN r USING (staging_rating_id)"
+)
+
 QUERIES = {
     "latest_loaded_runs": LATEST_LOADED_RUNS,
     "audit_rating_identifiers": AUDIT_RATING_IDENTIFIERS,
@@ -455,4 +494,6 @@ QUERIES = {
     "metadata_source_mix": METADATA_SOURCE_MIX,
     "cooccurrence_scores": COOCCURRENCE_SCORES,
     "top_cooccurring_books": TOP_COOCCURRING_BOOKS,
+    "ratings_run_diff": RATINGS_RUN_DIFF,
+    "quarantined_ratings": QUARANTINED_RATINGS,
 }

@@ -19,13 +19,18 @@ from shelfwise.sources.schemas import AMAZON_BOOKS, BX_BOOKS, RATINGS
 from shelfwise.sources.staging import Staging
 
 
-def _curation(spark: SparkSession, root: str, given: Curation | None, materialize: bool) -> Curation:
+def _curation(spark: SparkSession, root: str, given: Curation | None, materialize: bool | str) -> Curation:
     """The given curation (shared by a caller running several jobs), or a new
-    one; jobs that read several model tables checkpoint its shared stages."""
+    one; jobs that read several model tables checkpoint its shared stages (all
+    of them, or up to the named one)."""
     if given is not None:
         return given
     cur = Curation(spark, root)
-    return cur.materialize() if materialize else cur
+    if materialize is True:
+        return cur.materialize()
+    if materialize:
+        return cur.materialize(upto=materialize)
+    return cur
 
 
 def latest_loaded_runs(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
@@ -119,47 +124,47 @@ def resolve_books(spark: SparkSession, root: str, curation: Curation | None = No
 
 
 def title_gate_issues(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).title_gate_issues.drop("ingestion_run_id")
+    return _curation(spark, root, curation, "resolved_books").title_gate_issues.drop("ingestion_run_id")
 
 
 def author_tokens(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).author_tokens
+    return _curation(spark, root, curation, "resolved_books").author_tokens
 
 
 def genre_tokens(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).genre_tokens
+    return _curation(spark, root, curation, "resolved_books").genre_tokens
 
 
 def core_genres(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).core_genres
+    return _curation(spark, root, curation, "resolved_books").core_genres
 
 
 def core_publishers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).core_publishers
+    return _curation(spark, root, curation, "resolved_books").core_publishers
 
 
 def core_books(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).core_books
+    return _curation(spark, root, curation, "resolved_books").core_books
 
 
 def core_readers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).core_readers
+    return _curation(spark, root, curation, "resolved_books").core_readers
 
 
 def core_ratings(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).core_ratings
+    return _curation(spark, root, curation, "resolved_books").core_ratings
 
 
 def core_authors(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).core_authors
+    return _curation(spark, root, curation, "resolved_books").core_authors
 
 
 def core_book_authors(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).core_book_authors
+    return _curation(spark, root, curation, "resolved_books").core_book_authors
 
 
 def core_book_genres(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, False).core_book_genres
+    return _curation(spark, root, curation, "resolved_books").core_book_genres
 
 
 def rejection_ledger(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
@@ -366,8 +371,12 @@ def rating_serving_layouts(spark: SparkSession, root: str, out_root: str | None
     return spark.read.parquet(paths["by_book"]).select("isbn10", "source_user_id", "score")
 
 
-def ratings_run_diff(spark: SparkSession, root: str, old_run: int | None = None, new_run: int | None = None) -> DataFrame:
-    """Reader-book ratings added, removed or rescored between two loaded ratings runs."""
+def ratings_run_diff(
+    spark: SparkSession, root: str, old_run: int | None = None, new_run: int | None = None, curation: Curation | None = None
+) -> DataFrame:
+    """Reader-book ratings added, removed or rescored between two loaded ratings
+    runs (the two newest by default).  It reads its own two runs, so a shared
+    curation of the selected runs is not used."""
     from shelfwise.operators.run_diff import ratings_run_diff as diff
 
     staging = Staging(spark, root)
