@@ -80,7 +80,7 @@ def stage_csv(
         written = spark.read.parquet(staging_table_path).where(F.col("ingestion_run_id") == run_id)
         n = written.count()
         run_log.close_run(run_id, spec.source_name, csv_path, started, "loaded", rows_loaded=n)
-        return run_id, written.select(spec.id_column, "ingestion_run_id", *spec.fields)
+        return run_id, written.select(spec.id_column, F.col("ingestion_run_id").cast("bigint"), *spec.fields)
     except Exception as e:
         run_log.close_run(run_id, spec.source_name, csv_path, started, "failed", error_message=f"{type(e).__name__}: {e}")
         raise

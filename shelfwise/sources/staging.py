@@ -60,6 +60,8 @@ class Staging:
 
     def staged(self, spec: SourceSpec, run_id: int | None = None) -> DataFrame:
         df = read_table(self.spark, self.root, spec.table)
+        # A run-partitioned directory yields the run id as a discovered int.
+        df = df.withColumn("ingestion_run_id", F.col("ingestion_run_id").cast("bigint"))
         if run_id is not None:
             df = df.where(F.col("ingestion_run_id") == F.lit(run_id))
         return spread(df)

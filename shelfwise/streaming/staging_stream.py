@@ -92,7 +92,7 @@ def start_staging_stream(
 def staged_stream_rows(spark: SparkSession, spec: SourceSpec, table_path: str, run_id: int) -> DataFrame:
     """The rows a staging stream has committed for ``run_id``."""
     df = spark.read.parquet(table_path).where(F.col("ingestion_run_id") == run_id)
-    return df.select(spec.id_column, "ingestion_run_id", *spec.fields)
+    return df.select(spec.id_column, F.col("ingestion_run_id").cast("bigint"), *spec.fields)
 
 
 def open_stream_run(run_log: RunLog, spec: SourceSpec, landing_dir: str) -> tuple[int, object]:
