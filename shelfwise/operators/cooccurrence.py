@@ -37,11 +37,17 @@ def cooccurrence_scores(
     s = F.broadcast(seed_frame(ratings, seed))
     seed_readers = pos.join(s, "isbn10", "left_semi").select("source_user_id").distinct()
     shared = pos.join(s, "isbn10", "left_anti").join(seed_readers, "source_user_id", "left_semi")
+    # (isbn10, source_user_id) is the key of the rating table, so counting rows
+    # counts distinct readers: one partial aggregate, no extra distinct shuffle.
     return (
         shared.groupBy("isbn10")
-        .agg(F.count_distinct("source_user_id").alias("shared_positive_readers"), F.sum(score_tenths("score")).alias("_t"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("shared_positive_readers"), F.sum(score_tenths("score")).alias("_t"))
         .where(F.col("shared_positive_readers") >= F.lit(min_shared))
-        .select("isbn10", "shared_positive_readers", mean_2dp(F.col("_t"), F.col("_n")).alias("average_candidate_score"))
+        .select(
+            "isbn10",
+            "shared_positive_readers",
+            mean_2dp(F.col("_t"), F.col("shared_positive_readers")).alias("average_candidate_score"),
+        )
     )
 
 

@@ -190,19 +190,19 @@ class Curation:
     )
 
     def materialize(self, upto: str | None = None) -> "Curation":
-        """Checkpoint the shared stages, in dependency order, to the session's
-        checkpoint folder.
+        """Write the shared stages, in dependency order, as Parquet work tables in
+        the session's checkpoint folder.
 
         Jobs that read several model tables would otherwise re-derive the whole
         model once per reference; after this each reference is a scan of a
-        checkpointed table, and a lost executor recomputes one stage only.
+        written table (still pruned and filtered at the scan), and a lost
+        executor recomputes one stage only.
         ``upto`` stops after the named stage, for jobs that need only the
         first stages."""
-        from shelfwise.session import checkpoint_root
+        from shelfwise.session import work_table
 
-        checkpoint_root(self.spark)
         for name in self.SHARED_STAGES:
-            self.__dict__[name] = getattr(self, name).checkpoint()
+            self.__dict__[name] = work_table(getattr(self, name), name)
             if name == upto:
                 break
         for derived in ("rating_winners", "duplicate_losers", "title_counts", "modal_titles", "title_conflicts",

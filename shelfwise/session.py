@@ -67,3 +67,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def work_table(df, label: str):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    This cuts lineage like ``checkpoint()``, but the result is a Parquet scan, so
+    later plans still prune columns and push filters into it."""
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

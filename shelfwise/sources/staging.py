@@ -34,17 +34,16 @@ def spread(df: DataFrame) -> DataFrame:
 
     A single large Parquet row group is one split, which would leave every row
     rule of a run to one task.  Such a scan is round-robined over the cores and
-    checkpointed: without the checkpoint, Catalyst pushes rule filters below the
-    repartition, back into the single scan task.  Large inputs have many splits
-    and pass through unchanged, so this costs nothing at scale.
+    written as a work table: without that boundary, Catalyst pushes rule filters
+    below the repartition, back into the single scan task.  Large inputs have
+    many splits and pass through unchanged, so this costs nothing at scale.
     """
-    from shelfwise.session import checkpoint_root
+    from shelfwise.session import work_table
 
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        checkpoint_root(spark)
-        return df.repartition(cores).checkpoint()
+        return work_table(df.repartition(cores), "spread")
     return df
 
 
