@@ -460,5 +460,19 @@ def rating_score_model(spark: SparkSession, root: str, curation: Curation | None
     """Predicted scores of held-out core ratings from reader and book factors."""
     from shelfwise.operators.factorization import predict_held_out_scores
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, "core_ratings")
     return predict_held_out_scores(cur.core_ratings)
+
+
+def similar_books_minhash(spark: SparkSession, root: str, seed: str | None = None, curation: Curation | None = None) -> DataFrame:
+    """Near neighbours of a seed book by estimated reader-set Jaccard similarity
+    (MinHash, banded); by default the seed is the most-rated book."""
+    from shelfwise.operators.similarity import minhash_signatures, similar_books
+
+    cur = _curation(spark, root, curation, "core_ratings")
+    if seed is None:
+        seed = _default_seed(cur).first()["isbn10"]
+    from shelfwise.session import work_table
+
+    signatures = work_table(minhash_signatures(cur.core_ratings), "minhash_signatures")
+    return similar_books(signatures, seed)

@@ -168,3 +168,26 @@ def test_rating_model_beats_the_mean_on_structured_scores(spark):
     mean = sum(float(r[2]) for r in rows) / len(rows)
     base = ((mean - pred["score"].astype(float)) ** 2).mean() ** 0.5
     assert err < 0.6 * base
+
+
+def test_minhash_estimates_track_exact_jaccard(spark):
+    """Made-up reader sets with known overlaps against brute-force Jaccard."""
+    from shelfwise.operators.similarity import minhash_signatures, similar_books
+
+    rnd = random.Random(5)
+    base = [f"u{i}" for i in range(200)]
+    sets = {"SEED": set(base[:100])}
+    for k, keep in enumerate([1.0, 0.9, 0.7, 0.5, 0.2, 0.0]):
+        kept = set(rnd.sample(base[:100], int(100 * keep)))
+        sets[f"B{k}"] = kept | set(base[100:100 + (100 - len(kept))])
+    rows = [(b, u) for b, us in sets.items() for u in us]
+    ratings = spark.createDataFrame(rows, "isbn10 string, source_user_id string")
+    got = {r["isbn10"]: r["estimated_jaccard"] for r in similar_books(minhash_signatures(ratings), "SEED").collect()}
+    exact = {b: len(us & sets["SEED"]) / len(us | sets["SEED"]) for b, us in sets.items() if b != "SEED"}
+    for b, j in exact.items():
+        if j >= 0.7:
+            assert b in got
+        if b in got:
+            assert abs(got[b] - j) <= 0.2
+    assert "B5" not in got
+    assert similar_books(minhash_signatures(ratings), "UNKNOWN").count() == 0
