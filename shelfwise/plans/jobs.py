@@ -168,7 +168,7 @@ def core_book_genres(spark: SparkSession, root: str, curation: Curation | None =
 
 
 def rejection_ledger(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, True).rejection_ledger
+    return _curation(spark, root, curation, "resolved_books").rejection_ledger
 
 
 # -- serving and analytics ------------------------------------------------------
@@ -189,7 +189,7 @@ def _canonical(cur: Curation) -> DataFrame:
 def book_rating_stats(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.serving import book_rating_stats as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, "core_ratings")
     return build(cur.core_books, cur.core_ratings)
 
 
@@ -238,7 +238,7 @@ def cooccurrence_scores(spark: SparkSession, root: str, seed: str | None = None,
     ratings, the heaviest seed the data holds."""
     from shelfwise.operators.cooccurrence import cooccurrence_scores as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, "core_ratings")
     return build(cur.core_ratings, seed if seed is not None else _default_seed(cur), positive, min_shared)
 
 
@@ -256,14 +256,14 @@ def top_cooccurring_books(spark: SparkSession, root: str, seed: str | None = Non
 def rejected_counts(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import rejected_counts as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, "resolved_books")
     return build(cur.rejection_ledger, cur.runs.ids())
 
 
 def reconcile_ratings(spark: SparkSession, root: str, run_id: int | None = None, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import reconcile
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, "core_ratings")
     rid = cur.runs.ratings if run_id is None else run_id
     return reconcile(rid, cur.staging.ratings(rid), cur.core_ratings, cur.rejection_ledger)
 
@@ -271,7 +271,7 @@ def reconcile_ratings(spark: SparkSession, root: str, run_id: int | None = None,
 def rejection_profile(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import rejection_profile as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, "resolved_books")
     return build(cur.rejection_ledger, cur.staging.load_runs(), cur.runs.ids())
 
 
@@ -322,7 +322,7 @@ def quarantined_ratings(spark: SparkSession, root: str, out_root: str | None = N
     from shelfwise.operators.quarantine import quarantine_ratings
     from shelfwise.session import fresh_work_dir
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, "resolved_books")
     q = quarantine_ratings(cur.staged_ratings, cur.rejection_ledger)
     path = (out_root or fresh_work_dir(spark, "quarantine")) + "/quarantined_ratings"
     q.write.mode("overwrite").parquet(path)
@@ -453,7 +453,7 @@ def approx_score_quantiles(spark: SparkSession, root: str, curation: Curation |
 def reader_book_components(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.graph import reader_book_components as build
 
-    return build(_curation(spark, root, curation, True).core_ratings)
+    return build(_curation(spark, root, curation, "core_ratings").core_ratings)
 
 
 def rating_score_model(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
