@@ -310,7 +310,7 @@ TITLE_IDENTIFIER_MAP = _with("SELECT title_key, isbn10, identifier_count FROM tm
 LINK_AMAZON_TITLES = _with("SELECT staging_amazon_book_id, isbn10, outcome FROM alinks")
 MODAL_TITLES = _with("SELECT isbn10, title FROM modal")
 TITLE_CONFLICTS = _with(
-    "SELECT isbn10, count(*) AS distinct_titles, sum(n) AS titled_ratings, CAST(max(n) AS DOUBLE) / sum(n) AS modal_share "
+    "SELECT isbn10, count(*) AS distinct_titles, CAST(sum(n) AS BIGINT) AS titled_ratings, CAST(max(n) AS DOUBLE) / sum(n) AS modal_share "
     "FROM tcounts GROUP BY isbn10 HAVING count(*) >= 2"
 )
 BEST_BX_METADATA = _with("SELECT * FROM best_b")

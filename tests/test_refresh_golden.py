@@ -106,3 +106,20 @@ def test_refresh_is_repeatable_and_failure_keeps_snapshot(spark, golden_root, tm
     assert len(cmp) == 9 and all(r["matches"] for r in cmp)
     assert wh.ledger().count() == 16
     assert {r["ingestion_run_id"]: r["rows_rejected"] for r in wh.run_rejections().collect()} == {11: 8, 12: 3, 13: 2}
+
+
+def test_signatures_do_not_depend_on_partitioning(spark):
+    """The published model is the same whatever the shuffle partition count."""
+    from conftest import data_dir
+
+    root = data_dir("odd")
+    values = []
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            sig = quality.table_signatures(Curation(spark, root).materialize().core_tables())
+            values.append(sorted(tuple(r) for r in sig.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert values[0] == values[1]
