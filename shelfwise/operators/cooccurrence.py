@@ -51,13 +51,13 @@ def cooccurrence_scores(
     )
 
 
-def rank_candidates(scores: DataFrame, k: int = 10, partition: list[str] | None = None) -> DataFrame:
-    """Top ``k`` by shared readers desc, rounded average desc, isbn10 asc, with position."""
+def rank_candidates(scores: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` by shared readers desc, rounded average desc, isbn10 asc, with
+    position.  The limit runs first (a top-k per map task, then a merge), so the
+    numbering window sees at most ``k`` rows."""
     order = [F.col("shared_positive_readers").desc(), F.col("average_candidate_score").desc(), F.col("isbn10").asc()]
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    if not partition:
-        scores = scores.orderBy(*order).limit(k)
-    return scores.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= k)
+    top = scores.orderBy(*order).limit(k)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def canonical_genre_lists(canonical: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """End to end on the hand-made snapshot: every count and outcome is known."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from golden import A, B, C, D, RUN_IDS, write_golden
 from shelfwise.operators import quality
