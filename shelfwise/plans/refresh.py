@@ -155,7 +155,9 @@ class Warehouse:
             for run in (r["amazon_rating_run_id"], r["amazon_book_run_id"], r["bx_book_run_id"]):
                 latest_for_run[run] = max(latest_for_run.get(run, 0), r["refresh_id"])
         parts = [
-            self.spark.read.parquet(self.snapshot_path(rid, "rejection_ledger")).where(F.col("ingestion_run_id") == run)
+            self.spark.read.parquet(self.snapshot_path(rid, "rejection_ledger"))
+            .where(F.col("ingestion_run_id") == run)
+            .withColumn("ingestion_run_id", F.col("ingestion_run_id").cast("bigint"))
             for run, rid in sorted(latest_for_run.items())
         ]
         if not parts:
