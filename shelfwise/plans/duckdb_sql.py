@@ -152,7 +152,7 @@ typed AS (
     {_clean('title_raw')} AS title,
     trim(user_id_raw, ' ') AS source_user_id,
     CAST(round({_score_text('score_raw')}, 1) AS DECIMAL(2,1)) AS score,
-    CASE WHEN NOT {_blank('review_time_raw')} THEN CAST(strptime(review_time_raw, '%Y-%m-%d') AS DATE) END AS review_time,
+    CASE WHEN NOT {_blank('review_time_raw')} THEN CAST(try_strptime(review_time_raw, '%Y-%m-%d') AS DATE) END AS review_time,
     {_clean('review_summary_raw')} AS review_summary,
     CASE WHEN NOT hb AND {_digits('helpful_yes_raw')} THEN CAST(helpful_yes_raw AS BIGINT) END AS helpful_yes,
     CASE WHEN NOT hb AND {_digits('helpful_total_raw')} THEN CAST(helpful_total_raw AS BIGINT) END AS helpful_total
@@ -419,7 +419,7 @@ rr AS (SELECT * FROM staged_ratings WHERE ingestion_run_id IN (SELECT ingestion_
 ok AS (
   SELECT staging_rating_id, ingestion_run_id, upper(trim(identifier_raw, ' ')) AS isbn10,
     trim(user_id_raw, ' ') AS source_user_id, CAST(round({_score_text('score_raw')}, 1) AS DECIMAL(2,1)) AS score,
-    CASE WHEN NOT {_blank('review_time_raw')} THEN CAST(strptime(review_time_raw, '%Y-%m-%d') AS DATE) END AS review_time
+    CASE WHEN NOT {_blank('review_time_raw')} THEN CAST(try_strptime(review_time_raw, '%Y-%m-%d') AS DATE) END AS review_time
   FROM rr
   WHERE {_isbn_issue('identifier_raw')} IS NULL
     AND NOT ({_blank('user_id_raw')} OR length(trim(user_id_raw, ' ')) > 50)
@@ -448,6 +448,29 @@ QUARANTINED_RATINGS = _with(
     "JOIN r USING (staging_rating_id)"
 )
 
+
+def _detail_case() -> str:
+    from shelfwise.operators.audit import REASON_DETAILS
+
+    whens = " ".join(f"WHEN '{code}' THEN '{text}'" for code, text in REASON_DETAILS.items())
+    return f"CASE reason_code {whens} END"
+
+
+REJECTION_LEDGER_WITH_DETAIL = _with(
+    f"SELECT ingestion_run_id, source_table, source_record_id, reason_code, disposition, {_detail_case()} AS reason_detail FROM ledger"
+)
+STREAM_RATING_AUDIT = _with("SELECT source_record_id, reason_code, disposition FROM r_rule")
+STREAM_LATEST_RATINGS = RATING_WINNERS
+STREAM_BOOK_RATING_STATS = _with(
+    f"SELECT isbn10, CAST(count(*) AS BIGINT) AS rating_count, {_mean('sum(CAST(score * 10 AS BIGINT))', 'count(*)')} AS average_score "
+    "FROM winners GROUP BY isbn10"
+)
+STREAM_MONTHLY_REVIEWS = _with(
+    "SELECT CAST(date_trunc('month', review_time) AS DATE) AS month, CAST(count(*) AS BIGINT) AS reviews "
+    "FROM typed WHERE review_time IS NOT NULL GROUP BY 1"
+)
+RATING_SERVING_LAYOUTS = _with("SELECT isbn10, source_user_id, score FROM ratings")
+
 QUERIES = {
     "latest_loaded_runs": LATEST_LOADED_RUNS,
     "audit_rating_identifiers": AUDIT_RATING_IDENTIFIERS,
@@ -496,4 +519,14 @@ QUERIES = {
     "top_cooccurring_books": TOP_COOCCURRING_BOOKS,
     "ratings_run_diff": RATINGS_RUN_DIFF,
     "quarantined_ratings": QUARANTINED_RATINGS,
+    "rejection_ledger": REJECTION_LEDGER_WITH_DETAIL,
+    "rating_serving_layouts": RATING_SERVING_LAYOUTS,
+}
+
+# Results of the streaming jobs once every row has arrived.
+STREAM_QUERIES = {
+    "stream_rating_audit": STREAM_RATING_AUDIT,
+    "stream_latest_ratings": STREAM_LATEST_RATINGS,
+    "stream_book_rating_stats": STREAM_BOOK_RATING_STATS,
+    "stream_monthly_reviews": STREAM_MONTHLY_REVIEWS,
 }
