@@ -122,3 +122,33 @@ def test_signatures_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert values[0] == values[1]
+
+
+def test_ledger_rows_of_other_runs_survive(spark, tmp_path):
+    """A refresh of a newer ratings run replaces only that run's ledger rows."""
+    import datetime as dt
+
+    from golden import RATING_ROWS
+    from shelfwise.sources.schemas import LOAD_RUNS_SCHEMA, RATINGS
+
+    root = str(tmp_path / "staging")
+    write_golden(spark, root)
+    wh_root = str(tmp_path / "warehouse")
+    assert refresh_core(spark, root, wh_root).first()["status"] == "succeeded"
+    # Stage the same ratings again as a newer loaded run 15 in a second folder.
+    root2 = str(tmp_path / "staging2")
+    t0 = dt.datetime(2025, 2, 1)
+    runs = spark.read.parquet(f"{root}/load_runs.parquet").unionByName(
+        spark.createDataFrame([(15, "amazon_ratings", "raw/again.csv", None, t0, t0, "loaded", None)], LOAD_RUNS_SCHEMA)
+    )
+    runs.write.parquet(f"{root2}/load_runs.parquet")
+    again = [(1500 + i, 15) + tuple(r) for i, r in enumerate(RATING_ROWS, start=1)]
+    spark.read.parquet(f"{root}/staged_ratings.parquet").unionByName(
+        spark.createDataFrame(again, RATINGS.staged_schema())
+    ).write.parquet(f"{root2}/staged_ratings.parquet")
+    for t in ("staged_amazon_books", "staged_bx_books"):
+        spark.read.parquet(f"{root}/{t}.parquet").write.parquet(f"{root2}/{t}.parquet")
+    second = refresh_core(spark, root2, wh_root).first()
+    assert second["status"] == "succeeded" and second["amazon_rating_run_id"] == 15
+    per_run = {r[0]: r[1] for r in Warehouse(spark, wh_root).ledger().groupBy("ingestion_run_id").count().collect()}
+    assert per_run == {11: 9, 12: 4, 13: 3, 15: 9}
