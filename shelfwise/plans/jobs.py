@@ -395,39 +395,55 @@ def ratings_run_diff(
     return diff(both, int(old_run), int(new_run))
 
 
-def post_refresh_quality_report(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def post_refresh_quality_report(
+    spark: SparkSession, root: str, warehouse_root: str | None = None, curation: Curation | None = None
+) -> DataFrame:
     """The post-refresh quality job as one long table: (report, item, value).
 
     Orphan checks, domain checks, reconciliation, rejection profile, field and
     relationship coverage, each flattened to named counts; it never raises on
-    bad data."""
+    bad data.  With ``warehouse_root`` it reports on the latest published
+    snapshot and its ledger; otherwise on the model built from the latest
+    loaded runs."""
     from shelfwise.operators import quality
+    from shelfwise.operators.runs import SelectedRuns
+    from shelfwise.plans.refresh import Warehouse
 
-    cur = _curation(spark, root, curation, True)
-    core = cur.core_tables()
-    ledger = cur.rejection_ledger
-    parts = [
-        quality.orphan_report(core).select(F.lit("orphans").alias("report"), F.col("check_name").alias("item"), F.col("violation_count").alias("value")),
-        quality.domain_report(core).select(F.lit("domain").alias("report"), F.col("check_name").alias("item"), F.col("violation_count").alias("value")),
-    ]
-    rec = quality.reconcile(cur.runs.ratings, cur.staging.ratings(cur.runs.ratings), core["core_ratings"], ledger)
-    prof = quality.rejection_profile(ledger, cur.staging.load_runs(), cur.runs.ids())
-    fc = quality.field_coverage(core["core_books"])
-    rc = quality.relationship_coverage(core["core_books"], core["core_book_authors"], core["core_book_genres"])
+    staging = Staging(spark, root)
+    if warehouse_root:
+        wh = Warehouse(spark, warehouse_root)
+        rid = wh.latest_succeeded()
+        if rid is None:
+            raise LookupError("no refresh has succeeded yet")
+        ev = wh.refreshes().where(F.col("refresh_id") == rid).first()
+        runs = SelectedRuns(ev["amazon_rating_run_id"], ev["amazon_book_run_id"], ev["bx_book_run_id"])
+        core, ledger = wh.core(rid), wh.ledger()
+    else:
+        cur = _curation(spark, root, curation, True)
+        runs, core, ledger = cur.runs, cur.core_tables(), cur.rejection_ledger
+
+    def named(df: DataFrame, report: str) -> DataFrame:
+        return df.select(F.lit(report).alias("report"), F.col("check_name").alias("item"), F.col("violation_count").alias("value"))
 
     def melt(df: DataFrame, report: str) -> DataFrame:
         cols = [c for c in df.columns if c != "ingestion_run_id"]
         stack = ", ".join(f"'{c}', cast(`{c}` as bigint)" for c in cols)
         return df.selectExpr(f"stack({len(cols)}, {stack}) as (item, value)").select(F.lit(report).alias("report"), "item", "value")
 
-    parts += [melt(rec, "reconciliation"), melt(fc, "field_coverage"), melt(rc, "relationship_coverage")]
-    parts.append(
+    rec = quality.reconcile(runs.ratings, staging.ratings(runs.ratings), core["core_ratings"], ledger)
+    prof = quality.rejection_profile(ledger, staging.load_runs(), runs.ids())
+    parts = [
+        named(quality.orphan_report(core), "orphans"),
+        named(quality.domain_report(core), "domain"),
+        melt(rec, "reconciliation"),
+        melt(quality.field_coverage(core["core_books"]), "field_coverage"),
+        melt(quality.relationship_coverage(core["core_books"], core["core_book_authors"], core["core_book_genres"]), "relationship_coverage"),
         prof.select(
             F.lit("rejection_profile").alias("report"),
             F.concat_ws("/", "source_name", "disposition", "reason_code").alias("item"),
             F.col("affected_records").alias("value"),
-        )
-    )
+        ),
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -152,3 +152,12 @@ def test_ledger_rows_of_other_runs_survive(spark, tmp_path):
     assert second["status"] == "succeeded" and second["amazon_rating_run_id"] == 15
     per_run = {r[0]: r[1] for r in Warehouse(spark, wh_root).ledger().groupBy("ingestion_run_id").count().collect()}
     assert per_run == {11: 9, 12: 4, 13: 3, 15: 9}
+
+
+def test_quality_report_on_published_snapshot(spark, golden_root, tmp_path):
+    wh_root = str(tmp_path / "warehouse")
+    assert refresh_core(spark, golden_root, wh_root).first()["status"] == "succeeded"
+    rows = {(r["report"], r["item"]): r["value"] for r in jobs.post_refresh_quality_report(spark, golden_root, wh_root).collect()}
+    assert rows[("reconciliation", "unexplained_rows")] == 0 and rows[("reconciliation", "staged_rows")] == 13
+    assert all(v == 0 for (rep, _), v in rows.items() if rep in ("orphans", "domain"))
+    assert rows[("rejection_profile", "amazon_ratings/reject_record/invalid_score")] == 2
