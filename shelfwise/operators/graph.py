@@ -1,14 +1,12 @@
-"""Connected components of the reader-book rating graph.
-
-Min-label propagation on the bipartite graph: every book starts labelled with
-its own ISBN; each round, readers take the smallest label among their books and
-books the smallest label among their readers.  A round is two joins of the edge
-list with a label table (one row per node) and two partial aggregates, so a
-hub book or reader is a hot join key that AQE's skew handling splits, never a
-group collected into one task.  Each round's labels are checkpointed to the
-shared checkpoint folder, which keeps the plan and lineage one round deep and
-lets a lost executor recompute one round only.  Rounds continue until no label
-changes, so the result is exact.
+"""Connected components by alternating large-star and small-star steps.
+
+A large-star step links every node's larger neighbours to the smallest node it can
+see; a small-star step does the same with its smaller ones.  Both keep components
+intact and shorten paths by halves, so long chains need few rounds.  A step is a
+partial minimum per node and one join back to the edges, where a hub is a hot join
+key that AQE's skew handling splits, never a group collected into one task.  Edges
+are written to the shared checkpoint folder after each round, so a lost executor
+repeats one round only.
 """
 
 from __future__ import annotations
@@ -16,30 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_root
+from shelfwise.session import work_table
 
 
-def reader_book_components(ratings: DataFrame) -> DataFrame:
-    """(node_type, node, component): component is the smallest ISBN reachable."""
-    spark = ratings.sparkSession
-    checkpoint_root(spark)
-    edges = ratings.select("isbn10", "source_user_id").distinct().checkpoint()
-    books = edges.select("isbn10").distinct().withColumn("label", F.col("isbn10")).checkpoint()
+def star_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the undirected edges (a, b) that isn't itself
+    the smallest of its component; ``component`` is that smallest node."""
+    a, b = F.col("a"), F.col("b")
+    now = work_table(edges.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct(), "edges")
+    state = None
     while True:
-        readers = (
-            edges.join(books, "isbn10").groupBy("source_user_id").agg(F.min("label").alias("label"))
-        )
-        proposed = edges.join(readers, "source_user_id").groupBy("isbn10").agg(F.min("label").alias("_new"))
-        updated = (
-            books.join(proposed, "isbn10", "left")
-            .select("isbn10", "label", F.least("label", F.coalesce("_new", "label")).alias("_next"))
-            .checkpoint()
+        seen = now.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if seen == state or not seen[0]:
+            return now.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+        state = seen
+        both = now.union(now.select("lo", "hi"))
+        smallest = both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("root"))
+        large = work_table(both.where("lo > hi").join(smallest, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo")).distinct(), "edges")
+        roots = large.groupBy("hi").agg(F.min("lo").alias("root"))
+        now = work_table(
+            large.join(roots, "hi").where("lo > root").select(F.col("lo").alias("hi"), F.col("root").alias("lo")).union(roots).distinct(), "edges"
         )
-        changed = updated.where(F.col("_next") < F.col("label")).count()
-        books = updated.select("isbn10", F.col("_next").alias("label"))
-        if changed == 0:
-            break
-    readers = edges.join(books, "isbn10").groupBy("source_user_id").agg(F.min("label").alias("label"))
-    return books.select(F.lit("book").alias("node_type"), F.col("isbn10").alias("node"), F.col("label").alias("component")).unionByName(
-        readers.select(F.lit("reader").alias("node_type"), F.col("source_user_id").alias("node"), F.col("label").alias("component"))
+
+
+def reader_book_components(ratings: DataFrame) -> DataFrame:
+    """(node_type, node, component): component is the smallest ISBN reachable."""
+    edges = work_table(ratings.select("isbn10", "source_user_id").distinct(), "rating-edges")
+    # "b" sorts before "r", so a component's smallest node is its smallest book.
+    book, reader = F.concat(F.lit("b"), "isbn10"), F.concat(F.lit("r"), F.col("source_user_id").collate("UTF8_BINARY"))
+    found = star_components(edges.select(book.alias("a"), reader.alias("b")))
+    nodes = found.union(found.select(F.col("component"), F.col("component")).distinct())
+    return nodes.select(
+        F.when(F.substring("node", 1, 1) == "b", "book").otherwise("reader").alias("node_type"),
+        F.expr("substring(node, 2)").alias("node"), F.expr("substring(component, 2)").alias("component"),
     )

@@ -6,7 +6,7 @@ and repeated keys, so the model is derived once for the whole module."""
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
+from data_folder import data_dir
 from shelfwise.plans import duckdb_sql, jobs
 from shelfwise.plans.curation import Curation
 

@@ -109,7 +109,7 @@ def test_refresh_is_repeatable_and_failure_keeps_snapshot(spark, golden_root, tm
 
 def test_signatures_do_not_depend_on_partitioning(spark):
     """The published model is the same whatever the shuffle partition count."""
-    from conftest import data_dir
+    from data_folder import data_dir
 
     root = data_dir("odd")
     values = []
