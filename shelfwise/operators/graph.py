@@ -22,12 +22,11 @@ def star_components(edges: DataFrame) -> DataFrame:
     the smallest of its component; ``component`` is that smallest node."""
     a, b = F.col("a"), F.col("b")
     now = work_table(edges.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct(), "edges")
-    state = None
     while True:
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
+        # Done when every node either has one smaller neighbour or is one.
+        ends = now.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(now.select("lo", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
             return now.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-        state = seen
         both = now.union(now.select("lo", "hi"))
         smallest = both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("root"))
         large = work_table(both.where("lo > hi").join(smallest, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo")).distinct(), "edges")
