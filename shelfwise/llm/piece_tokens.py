@@ -122,7 +122,7 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text") -> DataFram
         for batch in batches:
             ids = [encoder.encode(t) for t in batch.to_pylist()]
             encoder.check()
-            decoded = encoder.library.decode([x.tolist() for x in ids], num_threads=1) if ids else []
+            decoded = [encoder.library.decode(x.tolist()) if len(x) else "" for x in ids]  # one by one, for lists are large
             ends = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)]).astype(np.int32)
             values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32), pa.int32())
             yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), values), pa.array(decoded, pa.string())], ["ids", "decoded"])

@@ -37,7 +37,8 @@ def word_terms(word: str) -> list[int]:
 def text_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The distinct terms of each text."""
     for batch in batches:
-        yield pa.array([sorted({h for w in set(WORD.findall((t or "").lower())) for h in word_terms(w)}) for t in batch.to_pylist()], pa.list_(pa.int64()))
+        found = ({h for w in set(WORD.findall((t or "").lower())) for h in word_terms(w)} for t in batch.to_pylist())
+        yield pa.array([np.sort(np.fromiter(terms, np.int64)) for terms in found], pa.list_(pa.int64()))
 
 
 @dataclass
