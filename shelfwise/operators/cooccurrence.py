@@ -9,6 +9,8 @@ seed-reader set is broadcast by AQE when small and shuffled when not.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from shelfwise.functions.values import mean_2dp, score_tenths
 
 
 def positive_ratings(ratings: DataFrame, positive: float = 4.0) -> DataFrame:
-    return ratings.where(F.col("score") >= F.lit(positive)).select("isbn10", "source_user_id", "score")
+    return ratings.where(F.col("score") >= F.lit(Decimal(str(positive))).cast(ratings.schema["score"].dataType)).select("isbn10", "source_user_id", "score")
 
 
 def seed_frame(ratings: DataFrame, seed: str | DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def reader_book_components(ratings: DataFrame) -> DataFrame:
     """(node_type, node, component): component is the smallest ISBN reachable."""
     edges = work_table(ratings.select("isbn10", "source_user_id").distinct(), "rating-edges")
     # "b" sorts before "r", so a component's smallest node is its smallest book.
-    book, reader = F.concat(F.lit("b"), "isbn10"), F.concat(F.lit("r"), F.col("source_user_id").collate("UTF8_BINARY"))
+    book, reader = F.concat(F.lit("b"), "isbn10"), F.concat(F.lit("r"), F.collate("source_user_id", "UTF8_BINARY"))
     found = star_components(edges.select(book.alias("a"), reader.alias("b")))
     nodes = found.union(found.select(F.col("component"), F.col("component")).distinct())
     return nodes.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import audit
+from shelfwise.operators.runs import SelectedRuns
 from shelfwise.operators.runs import latest_loaded_runs as _latest_loaded_runs
 from shelfwise.plans.curation import Curation
 from shelfwise.sources.schemas import AMAZON_BOOKS, BX_BOOKS, RATINGS
@@ -331,13 +332,14 @@ def quarantined_ratings(spark: SparkSession, root: str, out_root: str | None = N
 
 # -- publishing ------------------------------------------------------------------
 
-def refresh_core(spark: SparkSession, root: str, warehouse_root: str | None = None, as_of_year: int = 2026) -> DataFrame:
+def refresh_core(spark: SparkSession, root: str, warehouse_root: str | None = None, as_of_year: int = 2026, runs: SelectedRuns | None = None) -> DataFrame:
     """Run a full refresh into ``warehouse_root`` (a fresh folder under the
-    session's checkpoint directory by default) and return its outcome row."""
+    session's checkpoint directory by default) and return its outcome row.  ``runs``
+    names the three runs to read, by default the newest loaded ones."""
     from shelfwise.plans.refresh import refresh_core as run
     from shelfwise.session import fresh_work_dir
 
-    return run(spark, root, warehouse_root or fresh_work_dir(spark, "warehouse"), as_of_year=as_of_year)
+    return run(spark, root, warehouse_root or fresh_work_dir(spark, "warehouse"), runs=runs, as_of_year=as_of_year)
 
 
 def compare_snapshots(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
@@ -375,22 +377,19 @@ def ratings_run_diff(
     spark: SparkSession, root: str, old_run: int | None = None, new_run: int | None = None, curation: Curation | None = None
 ) -> DataFrame:
     """Reader-book ratings added, removed or rescored between two loaded ratings
-    runs (the two newest by default).  It reads its own two runs, so a shared
+    runs: by default the newest other one, and the newest before it.  It reads its own two runs, so a shared
     curation of the selected runs is not used."""
     from shelfwise.operators.run_diff import ratings_run_diff as diff
 
     staging = Staging(spark, root)
-    if old_run is None or new_run is None:
-        loaded = (
-            staging.load_runs()
-            .where((F.col("source_name") == RATINGS.source_name) & (F.col("status") == "loaded"))
-            .orderBy(F.col("ingestion_run_id").desc())
-            .limit(2)
-            .collect()
-        )
-        if len(loaded) < 2:
-            raise ValueError("need two loaded ratings runs to compare")
-        new_run, old_run = loaded[0]["ingestion_run_id"], loaded[1]["ingestion_run_id"]
+    runs = staging.load_runs().where((F.col("source_name") == RATINGS.source_name) & (F.col("status") == "loaded"))
+    loaded = sorted(r["ingestion_run_id"] for r in runs.select("ingestion_run_id").collect())
+    if new_run is None:
+        new_run = max((r for r in loaded if r != old_run), default=None)
+    if old_run is None:
+        old_run = max((r for r in loaded if new_run is not None and r < new_run), default=None)
+    if old_run not in loaded or new_run not in loaded:
+        raise ValueError(f"runs {old_run} and {new_run} are not two loaded ratings runs")
     both = staging.ratings().where(F.col("ingestion_run_id").isin(int(old_run), int(new_run)))
     return diff(both, int(old_run), int(new_run))
 
@@ -406,7 +405,6 @@ def post_refresh_quality_report(
     snapshot and its ledger; otherwise on the model built from the latest
     loaded runs."""
     from shelfwise.operators import quality
-    from shelfwise.operators.runs import SelectedRuns
     from shelfwise.plans.refresh import Warehouse
 
     staging = Staging(spark, root)

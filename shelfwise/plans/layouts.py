@@ -3,8 +3,8 @@
 Each copy is range-partitioned on its lead key and sorted within files by that
 key and score, so Parquet min/max statistics let a lookup by book (or reader)
 skip every file and row group that cannot hold it, and a score filter skips
-most of the rest.  Range partitioning samples the keys to cut balanced ranges,
-so a bestseller's rows spill over several files instead of one.
+most of the rest.  The other key ends the range key, so ranges can be cut within a
+bestseller's most common score and its rows fill several files.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ def write_rating_layouts(ratings: DataFrame, out_root: str, partitions: int | No
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     paths = {"by_book": out_root.rstrip("/") + "/ratings_by_book", "by_reader": out_root.rstrip("/") + "/ratings_by_reader"}
     (
-        ratings.repartitionByRange(n, "isbn10", "score")
+        ratings.repartitionByRange(n, "isbn10", "score", "source_user_id")
         .sortWithinPartitions("isbn10", "score")
         .write.mode("overwrite")
         .parquet(paths["by_book"])
     )
     (
-        ratings.repartitionByRange(n, "source_user_id", "score")
+        ratings.repartitionByRange(n, "source_user_id", "score", "isbn10")
         .sortWithinPartitions("source_user_id", "score")
         .write.mode("overwrite")
         .parquet(paths["by_reader"])

@@ -30,6 +30,7 @@ from shelfwise.operators import quality
 from shelfwise.operators.constraints import constraint_violations, model_spec
 from shelfwise.operators.runs import SelectedRuns, select_runs
 from shelfwise.plans.curation import DEFAULT_AS_OF_YEAR, Curation
+from shelfwise.sources.schemas import LEDGER_SCHEMA
 from shelfwise.sources.staging import Staging
 
 CORE_TABLES = (
@@ -149,25 +150,17 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         """The full ledger: each ingestion run's rows from the latest succeeded
         refresh that used that run, so rows of runs not refreshed again survive."""
-        done = self.refreshes().where(F.col("status") == "succeeded").collect()
-        latest_for_run: dict[int, int] = {}
-        for r in done:
-            for run in (r["amazon_rating_run_id"], r["amazon_book_run_id"], r["bx_book_run_id"]):
-                latest_for_run[run] = max(latest_for_run.get(run, 0), r["refresh_id"])
-        parts = [
-            self.spark.read.parquet(self.snapshot_path(rid, "rejection_ledger"))
-            .where(F.col("ingestion_run_id") == run)
-            .withColumn("ingestion_run_id", F.col("ingestion_run_id").cast("bigint"))
-            for run, rid in sorted(latest_for_run.items())
-        ]
-        if not parts:
-            from shelfwise.sources.schemas import LEDGER_SCHEMA
-
+        runs = F.explode(F.array("amazon_rating_run_id", "amazon_book_run_id", "bx_book_run_id"))
+        done = self.refreshes().where(F.col("status") == "succeeded").select(runs.alias("ingestion_run_id"), "refresh_id")
+        latest = done.groupBy("ingestion_run_id").agg(F.max("refresh_id").alias("refresh_id"))
+        folders = [self.snapshot_path(r["refresh_id"], "rejection_ledger") for r in latest.select("refresh_id").distinct().collect()]
+        if not folders:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        # One scan over all folders; the path tells the refresh and the run.
+        part = lambda n: F.regexp_extract(F.col("_metadata.file_path"), r"/snapshots/(\d+)/rejection_ledger/ingestion_run_id=(\d+)/", n).cast("bigint")
+        rows = self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(*folders)
+        rows = rows.withColumns({"refresh_id": part(1), "ingestion_run_id": part(2)})
+        return rows.join(latest, ["ingestion_run_id", "refresh_id"], "left_semi").select(*LEDGER_SCHEMA.fieldNames())
 
     def run_rejections(self) -> DataFrame:
         """rows_rejected of each input run as of its latest succeeded refresh."""
@@ -243,7 +236,7 @@ def refresh_core(
             cur.__dict__[table] = core[table]
         ledger_path = wh.snapshot_path(refresh_id, "rejection_ledger")
         cur.rejection_ledger.write.mode("overwrite").partitionBy("ingestion_run_id").parquet(ledger_path)
-        ledger = spark.read.parquet(ledger_path)
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)  # without any issue there is no file
 
         bad = [r for r in constraint_violations(core, model_spec()).where(F.col("violation_count") > 0).collect()]
         if bad:

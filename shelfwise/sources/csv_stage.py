@@ -8,20 +8,20 @@ newlines survive; each file is then read by one task, and many files load in
 parallel.  Nothing is trimmed or typed.  The last field loses trailing carriage
 returns and becomes NULL when empty.
 
-Row ids: ``base + monotonically_increasing_id()``, where ``base`` is one more
-than the largest id already staged for the source.  The generated id rises
-with the position inside a read partition, and a file's lines stay contiguous
-and in order inside its partition, so ids are unique, never reused and rise in
-line order within a file, without a global sort or a pass through the driver.
+Row ids continue behind the largest id already staged for the source and rise in
+file order: by path, then by line.  Spark deals files to tasks by size, so each
+file's lines are counted first; the running total over the files is where a file's
+ids begin.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.sources.run_log import RunLog, _exists
 from shelfwise.sources.schemas import SourceSpec
+from shelfwise.session import work_table
 
 CSV_OPTIONS = {
     "header": "true",
@@ -42,17 +42,29 @@ def read_source_csv(spark: SparkSession, spec: SourceSpec, path: str) -> DataFra
     raw = spark.read.options(**CSV_OPTIONS).schema(spec.csv_schema()).csv(path)
     fields = [F.col(h).alias(f) for h, f in zip(spec.csv_header, spec.fields)]
     last = spec.fields[-1]
-    df = raw.select(*fields)
+    df = raw.select(*fields, F.col("_metadata.file_path").alias("_file"))
     return df.withColumn(last, F.nullif(F.regexp_replace(F.col(last), "\r+\\z", ""), F.lit("")))
 
 
 def max_staged_id(spark: SparkSession, spec: SourceSpec, table_path: str) -> int:
     if not _exists(spark, table_path):
         return 0
-    m = spark.read.parquet(table_path).agg(F.max(spec.id_column).alias("m")).first()["m"]
+    m = spark.read.schema(spec.staged_schema()).parquet(table_path).agg(F.max(spec.id_column).alias("m")).first()["m"]
     return int(m or 0)
 
 
+def numbered(rows: DataFrame, first_id: int, id_column: str) -> DataFrame:
+    """``rows`` (with ``_file``) numbered from ``first_id`` on by file and line.
+
+    The lines of a file lie together in one task, in order.  They are stored before they are
+    counted, so that a lost executor can't change the numbers."""
+    stored = work_table(rows.withColumn("_at", F.monotonically_increasing_id()), "csv-lines")
+    files = stored.groupBy("_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    before = F.sum("_lines").over(Window.orderBy("_file")) - F.col("_lines")
+    starts = files.select("_file", (F.lit(first_id) + before - F.col("_first")).alias("_shift"))
+    return stored.join(starts, "_file").withColumn(id_column, F.col("_at") + F.col("_shift")).drop("_at", "_shift", "_file")
+
+
 def stage_csv(
     spark: SparkSession,
     spec: SourceSpec,
@@ -71,13 +83,14 @@ def stage_csv(
     try:
         base = max(max_staged_id(spark, spec, staging_table_path), id_floor) + 1
         rows = read_source_csv(spark, spec, csv_path)
-        staged = rows.select(
-            (F.lit(base) + F.monotonically_increasing_id()).alias(spec.id_column),
+        staged = numbered(rows, base, spec.id_column).select(
+            spec.id_column,
             F.lit(run_id).cast("bigint").alias("ingestion_run_id"),
             *spec.fields,
         )
-        staged.write.mode("append").partitionBy("ingestion_run_id").parquet(staging_table_path)
-        written = spark.read.parquet(staging_table_path).where(F.col("ingestion_run_id") == run_id)
+        # Streams add batch after batch to the same layout.
+        staged.withColumn("batch_id", F.lit(0)).write.mode("append").partitionBy("ingestion_run_id", "batch_id").parquet(staging_table_path)
+        written = spark.read.schema(spec.staged_schema()).parquet(staging_table_path).where(F.col("ingestion_run_id") == run_id)
         n = written.count()
         run_log.close_run(run_id, spec.source_name, csv_path, started, "loaded", rows_loaded=n)
         return run_id, written.select(spec.id_column, F.col("ingestion_run_id").cast("bigint"), *spec.fields)

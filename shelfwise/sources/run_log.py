@@ -28,6 +28,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def latest_events(events: DataFrame) -> DataFrame:
+    """One row per run with the columns of ``load_runs``, from an event log or such a table."""
+    if "event_seq" not in events.columns:
+        return events
+    latest = events.groupBy("ingestion_run_id").agg(F.max("event_seq").alias("event_seq"))
+    return events.join(latest, ["ingestion_run_id", "event_seq"]).select(*LOAD_RUNS_SCHEMA.fieldNames())
+
+
 class RunLog:
     def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
         """``path`` holds the event log; ``seed`` is an existing ``load_runs``
@@ -42,9 +50,7 @@ class RunLog:
         return self.spark.createDataFrame([], EVENT_SCHEMA)
 
     def current_runs(self) -> DataFrame:
-        ev = self.events()
-        latest = ev.groupBy("ingestion_run_id").agg(F.max("event_seq").alias("event_seq"))
-        logged = ev.join(latest, ["ingestion_run_id", "event_seq"]).select(*LOAD_RUNS_SCHEMA.fieldNames())
+        logged = latest_events(self.events())
         if self.seed is not None:
             logged = self.seed.select(*LOAD_RUNS_SCHEMA.fieldNames()).join(
                 logged.select("ingestion_run_id"), "ingestion_run_id", "left_anti"

@@ -8,43 +8,22 @@ partition pruning skip other runs.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfwise.sources.run_log import _exists, latest_events
 from shelfwise.sources.schemas import AMAZON_BOOKS, BX_BOOKS, RATINGS, SourceSpec
 
 
-def table_path(root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` when present, else ``<root>/<name>``."""
-    file_path = os.path.join(root, name + ".parquet")
-    if "://" in root or os.path.exists(file_path):
-        return file_path
-    return os.path.join(root, name)
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A single large Parquet row group is one split, which would leave every row
-    rule of a run to one task.  Such a scan is round-robined over the cores and
-    written as a work table: without that boundary, Catalyst pushes rule filters
-    below the repartition, back into the single scan task.  Large inputs have
-    many splits and pass through unchanged, so this costs nothing at scale.
-    """
-    from shelfwise.session import work_table
-
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return work_table(df.repartition(cores), "spread")
-    return df
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """``<root>/<name>.parquet`` if it exists on the root's file system, else ``<root>/<name>``.
+    A table whose loads were all empty has no file and needs its schema."""
+    path = f"{root.rstrip('/')}/{name}"
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{path}.parquet" if _exists(spark, f"{path}.parquet") else path)
 
 
 @dataclass
@@ -55,15 +34,14 @@ class Staging:
     root: str
 
     def load_runs(self) -> DataFrame:
-        return read_table(self.spark, self.root, "load_runs")
+        """One row per run; a log of load events is reduced to each run's latest."""
+        return latest_events(read_table(self.spark, self.root, "load_runs"))
 
     def staged(self, spec: SourceSpec, run_id: int | None = None) -> DataFrame:
-        df = read_table(self.spark, self.root, spec.table)
-        # A run-partitioned directory yields the run id as a discovered int.
-        df = df.withColumn("ingestion_run_id", F.col("ingestion_run_id").cast("bigint"))
+        df = read_table(self.spark, self.root, spec.table, spec.staged_schema()).select(*spec.staged_schema().fieldNames())
         if run_id is not None:
             df = df.where(F.col("ingestion_run_id") == F.lit(run_id))
-        return spread(df)
+        return df
 
     def ratings(self, run_id: int | None = None) -> DataFrame:
         return self.staged(RATINGS, run_id)

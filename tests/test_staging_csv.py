@@ -5,11 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from golden import write_golden
+from bookshop import CLEAN_RATINGS, CLEAN_TITLES, write_bookshop
 from shelfwise.operators.runs import RunSelectionError, SelectedRuns, select_runs
 from shelfwise.sources.csv_stage import stage_csv
 from shelfwise.sources.run_log import RunLog
-from shelfwise.sources.schemas import BX_BOOKS, RATINGS
+from shelfwise.plans import jobs
+from shelfwise.sources.schemas import AMAZON_BOOKS, BX_BOOKS, RATINGS
 from shelfwise.sources.staging import Staging
 
 # Made-up rows in the sources' dialect: doubled quotes, a quoted newline, \N for
@@ -54,14 +55,49 @@ def test_broken_file_leaves_run_failed(spark, tmp_path):
 
 
 def test_run_selection(spark, tmp_path):
-    root = str(tmp_path / "golden")
+    root = str(tmp_path / "shop")
     os.makedirs(root)
-    write_golden(spark, root)
+    write_bookshop(spark, root)
     runs = Staging(spark, root).load_runs()
-    assert select_runs(runs) == SelectedRuns(11, 12, 13)
+    assert select_runs(runs) == SelectedRuns(21, 22, 23)
     with pytest.raises(RunSelectionError, match="belongs to"):
-        select_runs(runs, SelectedRuns(12, 12, 13))
+        select_runs(runs, SelectedRuns(22, 22, 23))
     with pytest.raises(RunSelectionError, match="loading"):
-        select_runs(runs, SelectedRuns(14, 12, 13))
+        select_runs(runs, SelectedRuns(30, 22, 23))
     with pytest.raises(RunSelectionError, match="bx_books"):
         select_runs(runs.where(F.col("source_name") != "bx_books"))
+
+
+def write_csv(path, spec, rows):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(",".join(f'"{v}"' for v in row) + "\r\n" for row in [spec.csv_header, *rows]), newline="")
+
+
+def test_ids_rise_by_file_and_line(spark, tmp_path):
+    """Made-up rows; the files differ in size, which decides how Spark deals them out."""
+    names = {"a.csv": 2, "b.csv": 200, "c.csv": 0, "d.csv": 40}
+    for name, n in names.items():
+        write_csv(tmp_path / "in" / name, BX_BOOKS, [("1", f"{name} {i:03d}", "", "", "", "", "x") for i in range(n)])
+    _, rows = stage_csv(spark, BX_BOOKS, str(tmp_path / "in"), str(tmp_path / "staged_bx_books"), RunLog(spark, str(tmp_path / "runs")))
+    found = sorted((r.staging_bx_book_id, r.title_raw) for r in rows.collect())
+    assert [i for i, _ in found] == list(range(1, 243)) and [t for _, t in found] == sorted(t for _, t in found)
+
+
+def test_loaded_files_feed_a_refresh(spark, tmp_path):
+    """All three sources staged from files, one with a header alone; then refreshed."""
+    root, log = str(tmp_path / "staging"), RunLog(spark, str(tmp_path / "staging" / "load_runs"))
+    loads = []
+    for spec, rows in ((RATINGS, CLEAN_RATINGS), (AMAZON_BOOKS, CLEAN_TITLES), (BX_BOOKS, []), (RATINGS, CLEAN_RATINGS[:1])):
+        write_csv(tmp_path / f"in{len(loads)}" / "part.csv", spec, rows)
+        run, staged = stage_csv(spark, spec, str(tmp_path / f"in{len(loads)}"), f"{root}/{spec.table}", log)
+        assert staged.count() == len(rows)
+        loads.append(run)
+    newest = jobs.refresh_core(spark, root).first()
+    assert newest.error_message is None
+    assert (newest.status, newest.amazon_rating_run_id, newest.ratings_loaded) == ("succeeded", loads[3], 1)
+    chosen = jobs.refresh_core(spark, root, runs=SelectedRuns(*loads[:3])).first()
+    assert (chosen.status, chosen.ratings_loaded, chosen.ratings_rows_rejected) == ("succeeded", 2, 0)
+    changes = jobs.ratings_run_diff(spark, root, new_run=loads[3]).collect()
+    assert len(changes) == 1
+    with pytest.raises(ValueError, match="not two loaded"):
+        jobs.ratings_run_diff(spark, root, old_run=loads[1])
