@@ -31,7 +31,7 @@ _encoders: dict[bytes, "PieceEncoder"] = {}
 class PieceEncoder:
     """Encodes with the model in ``proto``, remembering up to ``memory`` stretches."""
 
-    def __init__(self, proto: bytes, memory: int = 300_000):
+    def __init__(self, proto: bytes, memory: int = 1_000_000):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=proto)
         ids = [i for i in range(self.library.get_piece_size()) if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))]
         self.ids = {self.library.id_to_piece(i): i for i in ids}
