@@ -92,7 +92,9 @@ def held_out(doc_id: Column) -> Column:
 def trained_toxicity(spark: SparkSession, sf_dir: str, docs: DataFrame) -> toxicity.FactorizationMachine:
     """A model from the labelled documents of the folder that aren't held out."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+    # Sampled before the join, so that only texts to learn from move; the sample's size is fixed.
+    sample = labels.orderBy(F.xxhash64(F.lit(3), "doc_id")).limit(toxicity.MAX_ROWS)
+    return toxicity.train_toxicity(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

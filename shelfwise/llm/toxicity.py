@@ -26,6 +26,7 @@ from shelfwise.session import work_table
 
 WORD = re.compile(r"[^\W\d_]+")
 OPENINGS = (5, 7)
+MAX_ROWS = 16_000  # labelled documents that a model learns from
 
 
 def word_terms(word: str) -> list[int]:
@@ -85,7 +86,7 @@ def fit_machine(docs: list[tuple[list[int], int]], terms: list[int], factors: in
     return model
 
 
-def train_toxicity(labelled: DataFrame, max_rows: int = 16_000, max_terms: int = 4_000, least_docs: int = 5, least_evidence: float = 15.0, factors: int = 4, epochs: int = 12, seed: int = 11) -> FactorizationMachine:
+def train_toxicity(labelled: DataFrame, max_rows: int = MAX_ROWS, max_terms: int = 4_000, least_docs: int = 5, least_evidence: float = 15.0, factors: int = 4, epochs: int = 12, seed: int = 11) -> FactorizationMachine:
     """Learn from (text, label) with labels 0 and 1; rows without a label are ignored.
 
     ``max_rows`` bounds the sample, taken in the order of a hash of the text, and
