@@ -150,9 +150,29 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
 
 
 def test_simhash_is_the_bitwise_majority(spark):
-    rows = [(n, [str(random.randrange(200)) for _ in range(n)]) for n in (1, 2, 63, 64, 65, 16383, 16384)]
-    for r in line_dedup.with_simhash(spark.createDataFrame(rows, "n int, words array<string>")).withColumn("h", F.transform("words", lambda w: F.xxhash64(w))).collect():
-        assert r.simhash % 2**64 == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in r.h) > r.n)
+    rows = [(n, (" ".join(str(random.randrange(200)) for _ in range(n)),)) for n in (1, 2, 63, 64, 65, 40_000)]
+    lines = spark.createDataFrame(rows, "line long, first struct<content: string>")
+    hashes = {r.line: r.h for r in lines.select("line", F.transform(F.split("first.content", " "), lambda w: F.xxhash64(w)).alias("h")).collect()}
+    found = {r.line: r.simhash for r in line_dedup.with_simhash(lines).collect()}
+    for n, h in hashes.items():
+        assert found[n] % 2**64 == sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in h) > n)
+
+
+def plain_distance(x, y):
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        row, last = [i], row
+        for j, b in enumerate(y, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_similar_lines_are_within_the_edit_distance(spark):
+    rng = random.Random(10)
+    lines = [" ".join(rng.choice(["a", "bb", "ab", "abc", "ba"]) for _ in range(rng.randrange(1, 9))) for _ in range(60)]
+    pairs = [(i * 60 + j, x, y) for i, x in enumerate(lines) for j, y in enumerate(lines)]
+    found = {r.n for r in line_dedup.edit_similar(spark.createDataFrame(pairs, "n long, x string, y string"), 0.7).collect()}
+    assert found == {n for n, x, y in pairs if plain_distance(x, y) <= int(max(len(x), len(y)) * 0.3 + 1e-6)}
 
 
 # --- mixing
