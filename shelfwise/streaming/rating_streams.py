@@ -3,13 +3,12 @@
 - ``start_rating_audit``: the per-row rules as a stateless stream into a
   Parquet file sink; the sink's commit log makes every ledger row appear once
   across restarts.
-- ``start_latest_ratings``: keeps each reader's current rating per book in a
-  table bucketed by a hash of the ISBN.  Each micro-batch is merged only into
-  the buckets it touches: old winners of those buckets plus the batch are
-  ranked by the winner rule and the bucket is rewritten.  The rule is a
-  maximum, so merging is order-independent and idempotent: late rows with older
-  dates never win, and a batch replayed after a failure changes nothing.  The
-  per-book count and exact average are rewritten for the same buckets.
+- ``start_latest_ratings``: keeps each reader's current rating per book.  Each
+  micro-batch adds a folder with its own winners and never changes an earlier
+  one, so a stop at any moment loses nothing: the replayed batch finishes its
+  folder or finds it complete.  Readers rank the winners of all batches; the
+  rule is a maximum, so late rows with older dates never win.  Per-book counts
+  and score sums are kept as changes per batch, which readers add up.
 - ``start_monthly_reviews``: a streaming count per calendar month of review
   date, kept without a watermark so no row is ever dropped for lateness; its
   state is one row per month, bounded whatever the data volume.
@@ -23,13 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import audit, cleaning, dedupe
 from shelfwise.operators.serving import rating_sums
+from shelfwise.functions.text import ci
 from shelfwise.functions.values import mean_2dp
-from shelfwise.session import checkpoint_root
 from shelfwise.sources.run_log import _exists
 from shelfwise.sources.schemas import RATINGS
 
-BUCKETS = 64
-
 
 def staged_ratings_stream(spark: SparkSession, source_dir: str, run_id: int, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(RATINGS.staged_schema())
@@ -48,34 +45,32 @@ def start_rating_audit(stream: DataFrame, out_path: str, checkpoint_dir: str, av
     return _trigger(writer.outputMode("append"), available_now).start()
 
 
-def _bucket(col: str = "isbn10"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _winners(ratings: DataFrame) -> DataFrame:
+    return dedupe.split_ranked(dedupe.rank_ratings(ratings))[0]
+
+
+def _write_once(rows: DataFrame, folder: str) -> None:
+    """Writes a batch's folder unless an earlier attempt completed it."""
+    if not _exists(rows.sparkSession, folder + "/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(folder)
+
 
+def merge_batch(winners_path: str, stats_path: str | None = None):
+    """The ``foreachBatch`` function that adds a batch of staged ratings to the tables."""
 
-def _merge_batch(winners_path: str, stats_path: str | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checkpoint_root(spark)
         typed = cleaning.type_ratings(audit.accepted(audit.with_issues(batch, audit.rating_rules())))
-        typed = typed.select(*cleaning.TYPED_RATING_COLUMNS).withColumn("bucket", _bucket())
-        touched = [r["bucket"] for r in typed.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        candidates = typed
-        if _exists(spark, winners_path):
-            old = spark.read.parquet(winners_path).where(F.col("bucket").isin(touched))
-            candidates = old.select(*typed.columns).unionByName(typed)
-        winners, _ = dedupe.split_ranked(dedupe.rank_ratings(candidates))
-        merged = winners.checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(winners_path)
+        folder = f"{winners_path}/batch_id={batch_id}"
+        _write_once(_winners(typed.select(*cleaning.TYPED_RATING_COLUMNS)), folder)
         if stats_path:
-            stats = rating_sums(merged.select("isbn10", "score", "bucket"), key="isbn10").withColumn("bucket", _bucket())
-            stats.select(
-                "isbn10",
-                F.col("n").cast("bigint").alias("rating_count"),
-                mean_2dp(F.col("tenths"), F.col("n")).alias("average_score"),
-                "bucket",
-            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(stats_path)
+            new = spark.read.parquet(folder)
+            keyed = lambda rows: rows.withColumn("_reader", ci("source_user_id"))
+            earlier = keyed(spark.read.parquet(winners_path).where(F.col("batch_id") < batch_id))
+            met = earlier.join(keyed(new).select("isbn10", "_reader"), ["isbn10", "_reader"], "left_semi").select(*new.columns)
+            before = rating_sums(_winners(met)).select("isbn10", (-F.col("n")).alias("n"), (-F.col("tenths")).alias("tenths"))
+            change = rating_sums(_winners(met.unionByName(new))).unionByName(before)
+            _write_once(change.groupBy("isbn10").agg(F.sum("n").alias("n"), F.sum("tenths").alias("tenths")), f"{stats_path}/batch_id={batch_id}")
 
     return handle
 
@@ -83,16 +78,17 @@ def _merge_batch(winners_path: str, stats_path: str | None):
 def start_latest_ratings(
     stream: DataFrame, winners_path: str, checkpoint_dir: str, stats_path: str | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(_merge_batch(winners_path, stats_path)).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.foreachBatch(merge_batch(winners_path, stats_path)).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
 def read_latest_ratings(spark: SparkSession, winners_path: str) -> DataFrame:
-    return spark.read.parquet(winners_path).select(*cleaning.TYPED_RATING_COLUMNS)
+    return _winners(spark.read.parquet(winners_path).select(*cleaning.TYPED_RATING_COLUMNS))
 
 
 def read_book_rating_stats(spark: SparkSession, stats_path: str) -> DataFrame:
-    return spark.read.parquet(stats_path).select("isbn10", "rating_count", "average_score")
+    sums = spark.read.parquet(stats_path).groupBy("isbn10").agg(F.sum("n").alias("n"), F.sum("tenths").alias("tenths"))
+    return sums.select("isbn10", F.col("n").cast("bigint").alias("rating_count"), mean_2dp(F.col("tenths"), F.col("n")).alias("average_score"))
 
 
 def start_monthly_reviews(stream: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
