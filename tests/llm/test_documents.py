@@ -175,10 +175,10 @@ def test_similar_lines_are_within_the_edit_distance(spark):
     assert found == {n for n, x, y in pairs if plain_distance(x, y) <= int(max(len(x), len(y)) * 0.3 + 1e-6)}
 
 
-def test_lines_share_a_third_of_the_shorter_ones_words(spark):
-    rows = [([1, 2, 3], [1, 8, 9], True), ([1, 2, 3, 4], [1, 7, 8, 9], False), ([1], [5, 6, 7, 8, 1], True), ([1, 2], [3], False)]
-    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>, share boolean")
-    assert pairs.where(line_dedup.share_words(F.col("a"), F.col("b")) != F.col("share")).isEmpty()
+def test_lines_full_of_one_word_are_compared(spark):
+    zeros = "0 " * 20
+    rows = {r.doc_id: r.removed_lines for r in line_dedup.deduplicate_lines(frame(spark, [zeros + "7 8 9", zeros + "4 5 6"])).collect()}
+    assert rows == {0: [], 1: [0]}
 
 
 # --- mixing
