@@ -149,15 +149,6 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert line_dedup.deduplicate_lines(docs.where("false")).count() == 0
 
 
-def test_simhash_is_the_bitwise_majority(spark):
-    rows = [(n, (" ".join(str(random.randrange(200)) for _ in range(n)),)) for n in (1, 2, 63, 64, 65, 40_000)]
-    lines = spark.createDataFrame(rows, "line long, first struct<content: string>")
-    hashes = {r.line: r.h for r in lines.select("line", F.transform(F.split("first.content", " "), lambda w: F.xxhash64(w)).alias("h")).collect()}
-    found = {r.line: r.simhash for r in line_dedup.with_simhash(lines).collect()}
-    for n, h in hashes.items():
-        assert found[n] % 2**64 == sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in h) > n)
-
-
 def plain_distance(x, y):
     row = list(range(len(y) + 1))
     for i, a in enumerate(x, 1):
@@ -167,6 +158,22 @@ def plain_distance(x, y):
     return row[-1]
 
 
+def test_lines_with_a_few_words_replaced_are_found(spark):
+    rng = random.Random(11)
+    texts = []
+    for n in (5, 6, 8, 10, 15, 20, 40, 70, 100):
+        for _ in range(40):
+            line = prose(rng, n).split()
+            copy = list(line)
+            for i in rng.sample(range(n), max(1, n // 10 * rng.randrange(1, 3))):
+                copy[i] = f"v{rng.randrange(1000)}"
+            texts += [" ".join(line), " ".join(copy)]
+    alike = [i for i in range(0, len(texts), 2) if plain_distance(texts[i], texts[i + 1]) <= int(max(map(len, texts[i : i + 2])) * 0.2 + 1e-6)]
+    removed = {r.doc_id for r in line_dedup.deduplicate_lines(frame(spark, texts)).where("size(removed_lines) > 0").collect()}
+    assert len(alike) > 300 and removed <= {i + 1 for i in alike}
+    assert len(removed) >= 0.99 * len(alike)
+
+
 def test_similar_lines_are_within_the_edit_distance(spark):
     rng = random.Random(10)
     lines = [" ".join(rng.choice(["a", "bb", "ab", "abc", "ba"]) for _ in range(rng.randrange(1, 9))) for _ in range(60)]
