@@ -158,6 +158,17 @@ def plain_distance(x, y):
     return row[-1]
 
 
+def test_documents_of_short_or_unspaced_lines(spark):
+    licence = "free to copy and share under the same terms"
+    verse = "\n".join(f"so said {i}" for i in range(300))
+    chinese = ["图书馆每天早上九点开门晚上八点关门", "他把借来的三本小说放在窗边的桌子上"]
+    texts = [licence, verse + "\n" + licence, "\n".join([chinese[0], licence]), "\n".join(chinese), licence + "\n--", "a" * 30, "a" * 30 + "\nb"]
+    rows = {r.doc_id: r for r in line_dedup.deduplicate_lines(frame(spark, texts)).collect()}
+    assert [rows[i].removed_lines for i in range(7)] == [[], [300], [1], [0], [0], [], [0]]
+    assert [rows[i].has_own_lines for i in range(7)] == [True, True, True, True, False, True, True]
+    assert rows[1].text == verse and rows[3].text == chinese[1]
+
+
 def test_lines_with_a_few_words_replaced_are_found(spark):
     rng = random.Random(11)
     texts = []
