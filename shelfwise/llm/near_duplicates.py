@@ -9,8 +9,8 @@ probability equal to their weighted Jaccard similarity.
 
 Copies with equal words are folded first.  Documents that share a band of coordinates
 meet in a bucket, where each is compared with the bucket's smallest document, and
-those that differ from it with all others, block by block; only links that connect
-something new leave a block.
+those that differ from it with all others, block by block.  Signatures settle only what is
+four standard errors from the limit; between, the shingles themselves are compared.
 """
 
 from __future__ import annotations
@@ -122,6 +122,20 @@ def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=-1) - 1 / 256) / (1 - 1 / 256)
 
 
+@F.arrow_udf(BinaryType())
+def shingle_sets(words: pa.Array) -> pa.Array:
+    """The sorted 32-bit hashes of each document's shingles."""
+    rows = (np.asarray(w.values).view(np.uint64) for w in words)
+    return pa.array([np.unique((shingle_items(w, np.array([len(w)]))[0] >> np.uint64(32)).astype(np.uint32)).tobytes() for w in rows], pa.binary())
+
+
+def shared_part(a: bytes, b: bytes) -> float:
+    """The Jaccard similarity of two shingle sets."""
+    x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both / (len(x) + len(y) - both)
+
+
 def new_links(left: np.ndarray, right: np.ndarray, similar: np.ndarray) -> Iterator[tuple[int, int]]:
     """Of all similar (left, right) pairs, just enough to connect what they connect."""
     nodes, group = np.unique(np.concatenate([left, right]), return_inverse=True)
@@ -140,17 +154,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     """(doc_id, group_id), one row per row of ``docs`` (doc_id, text) with an id.
 
     ``group_id`` is the smallest id among the documents connected by links of at least
-    ``similarity``, less one standard error of the estimate, in weighted Jaccard
-    similarity of five-word shingles.  Words are runs of letters and digits in lower case.
+    ``similarity`` in weighted Jaccard similarity of five-word shingles.  Words are runs of letters and digits in lower case.
     Texts without words, null ones included, are never linked: each is its own group.
     Other columns are ignored.
     """
-    least = similarity - math.sqrt(similarity * (1 - similarity) / COORDINATES)
+    margin = 4 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
+    least, sure = similarity - margin, similarity + margin
 
-    @F.arrow_udf("boolean")
-    def close(a: pa.Array, b: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def estimate(a: pa.Array, b: pa.Array) -> pa.Array:
         x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint8).reshape(-1, COORDINATES) for s in (a, b))
-        return pa.array(agreement(x, y) >= least)
+        return pa.array(agreement(x, y))
+
+    @F.arrow_udf("boolean")
+    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([shared_part(x, y) >= similarity for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
     def linked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -158,8 +176,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
             for row in batch.to_pylist():
                 sides = [np.array(row[x]) for x in ("a_ids", "b_ids")]
                 x, y = (np.frombuffer(b"".join(row[s]), np.uint8).reshape(-1, COORDINATES) for s in ("a_signatures", "b_signatures"))
-                found += new_links(*sides, np.stack([agreement(s, y) >= least for s in x]))
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+                alike = np.stack([agreement(s, y) for s in x])
+                found += [(a, b, True) for a, b in new_links(*sides, alike >= sure)]
+                i, j = np.nonzero((alike >= least) & (alike < sure))
+                found += [(a, b, False) for a, b in zip(sides[0][i].tolist(), sides[1][j].tolist()) if a != b]
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.bool_()))], names=["a", "b", "sure"])
 
     word = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     hashed = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.transform(word, lambda w: F.xxhash64(w)).alias("words"))
@@ -172,10 +193,22 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     met = work_table(keys.join(buckets, "key"), "document-buckets")
     signatures = work_table(chosen.join(met.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch.signature").dropDuplicates(["doc_id"]), "document-signatures")
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Those (a, b) whose shingles are similar enough."""
+        pairs = work_table(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "document-pairs")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(ends, "doc_id", "left_semi").select("doc_id", F.transform(word, lambda w: F.xxhash64(w)).alias("words"))
+        own = texts.where("size(words) > 0").withColumn("content", content).join(classes, ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id"])
+        sets = work_table(own.select("doc_id", shingle_sets("words").alias("shingles")), "document-shingles")
+        return work_table(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(similar("x", "y")).select("a", "b"), "document-verified")
+
     # Each document with the first of its buckets.
     pairs = met.where("doc_id != first").select("doc_id", "first").distinct()
     first = signatures.select(F.col("doc_id").alias("first"), F.col("signature").alias("other"))
-    compared = work_table(pairs.join(signatures, "doc_id").join(first, "first").select("doc_id", "first", close("signature", "other").alias("close")), "document-links")
+    estimated = work_table(pairs.join(signatures, "doc_id").join(first, "first").select("doc_id", "first", estimate("signature", "other").alias("alike")), "document-estimates")
+    near = verified(estimated.where((F.col("alike") >= least) & (F.col("alike") < sure)).select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    known = near.select(F.col("a").alias("doc_id"), F.col("b").alias("first"), F.lit(True).alias("near"))
+    compared = work_table(estimated.join(known, ["doc_id", "first"], "left").select("doc_id", "first", ((F.col("alike") >= sure) | F.col("near").isNotNull()).alias("close")), "document-links")
 
     # Those unlike it, with everything else in the bucket.
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK))
@@ -184,7 +217,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     apart = members.where("NOT close").groupBy("key", "block").agg(*(g.alias(f"a_{n}") for g, n in zip(gathered, ("ids", "signatures")))).drop("block")
     open_keys = apart.select("key").distinct()
     all_of = members.join(open_keys, "key", "left_semi").where("doc_id != first").groupBy("key", "block").agg(*(g.alias(f"b_{n}") for g, n in zip(gathered, ("ids", "signatures")))).drop("block")
-    rest = apart.join(all_of, "key").select("a_ids", "a_signatures", "b_ids", "b_signatures").mapInArrow(linked, "a long, b long")
+    rest = apart.join(all_of, "key").select("a_ids", "a_signatures", "b_ids", "b_signatures").mapInArrow(linked, "a long, b long, sure boolean")
+    rest = work_table(rest, "document-rest")
+    rest = rest.where("sure").select("a", "b").union(verified(rest.where("NOT sure").select("a", "b")))
 
     groups = star_components(compared.where("close").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).union(rest))
     named = classes.join(groups, classes["doc_id"] == groups["node"], "left").select("content", F.coalesce("component", "doc_id").alias("group_id"))

@@ -278,22 +278,37 @@ def test_near_duplicates_share_a_group(spark):
     group = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()}
     shingles = [plain_shingles(t or "") for t in texts]
     assert all(group[i] == i for i in range(6))
-    links = {0.7: [], 0.85: []}
+    links = {0.8: []}
     for i in range(len(texts)):
         for j in range(max(0, i - 5), i):
             both = sum((shingles[i] & shingles[j]).values())
             alike = both / max(1, sum(shingles[i].values()) + sum(shingles[j].values()) - both)
             for least in links:
                 links[least] += [(i, j)] * (alike >= least)
-    assert sum(group[i] == group[j] for i, j in links[0.85]) >= 0.99 * len(links[0.85])
+    assert sum(group[i] == group[j] for i, j in links[0.8]) >= 0.99 * len(links[0.8])
     parent = list(range(len(texts)))
     root = lambda x: x if parent[x] == x else root(parent[x])
-    for i, j in links[0.7]:
+    for i, j in links[0.8]:
         parent[root(i)] = root(j)
     assert all(root(i) == root(g) for i, g in group.items())
     assert near_duplicates.near_duplicate_groups(frame(spark, texts).where("false")).count() == 0
 
 
+def test_near_duplicates_at_the_limit(spark):
+    rng = random.Random(12)
+    texts, alike = [], []
+    for i in range(400):
+        base = prose(rng, 204, 10**6).split()
+        end = rng.choice([14, 18, 22, 22, 26, 30])  # of 200 shingles, so many differ
+        texts += [" ".join(base), " ".join(base[:-end] + prose(rng, end, 10**6).split())]
+        x, y = plain_shingles(texts[-2]), plain_shingles(texts[-1])
+        alike.append(sum((x & y).values()) / sum((x | y).values()) >= 0.8)
+    group = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()}
+    found = [group[2 * i + 1] == 2 * i for i in range(400)]
+    assert not any(f and not a for f, a in zip(found, alike))
+    assert 100 < sum(alike) < 300 and sum(found) >= 0.98 * sum(alike)
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     import numpy as np
 
