@@ -79,6 +79,7 @@ def model_spec() -> dict[str, TableSpec]:
             references=[
                 ("fk_rating_book", "isbn10", "core_books", "isbn10"),
                 ("fk_rating_reader", "source_user_id", "core_readers", "source_user_id"),
+                ("fk_rating_staging_row", "source_staging_rating_id", "staged_ratings", "staging_rating_id"),
             ],
         ),
         "core_book_authors": TableSpec(
@@ -100,7 +101,8 @@ def model_spec() -> dict[str, TableSpec]:
     }
 
 def run_log_spec() -> dict[str, TableSpec]:
-    """Constraints of the load-run log."""
+    """Constraints of the load-run log, the rejection ledger and the refresh log."""
+    refresh_runs = ["amazon_rating_run_id", "amazon_book_run_id", "bx_book_run_id"]
     return {
         "load_runs": TableSpec(
             not_null=["ingestion_run_id", "source_name", "source_file", "started_at", "status"],
@@ -110,6 +112,26 @@ def run_log_spec() -> dict[str, TableSpec]:
                 ("source_sha256_hex", F.col("source_sha256").rlike(r"^[0-9a-fA-F]{64}\z")),
             ],
         ),
+        "rejection_ledger": TableSpec(
+            not_null=["ingestion_run_id", "source_table", "source_record_id", "reason_code", "disposition"],
+            keys=[("uq_rejected_record_rule", ["ingestion_run_id", "source_table", "source_record_id", "reason_code"], False)],
+            checks=[
+                ("disposition_enum", F.col("disposition").isin("reject_record", "null_field")),
+                ("source_table_length", _len_at_most("source_table", 64)),
+                ("reason_code_length", _len_at_most("reason_code", 64)),
+                ("reason_detail_length", _len_at_most("reason_detail", 1000)),
+            ],
+            references=[("fk_rejected_record_run", "ingestion_run_id", "load_runs", "ingestion_run_id")],
+        ),
+        "refresh_log": TableSpec(
+            not_null=["refresh_id", "event_seq", *refresh_runs, "status", "event_time"],
+            keys=[("pk_refresh_event", ["refresh_id", "event_seq"], False)],
+            checks=[
+                ("refresh_status_enum", F.col("status").isin("running", "succeeded", "failed")),
+                ("error_message_length", _len_at_most("error_message", 1000)),
+            ],
+            references=[(f"fk_refresh_{c}", c, "load_runs", "ingestion_run_id") for c in refresh_runs],
+        ),
     }
 
 

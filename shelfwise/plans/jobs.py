@@ -307,13 +307,18 @@ def domain_report(spark: SparkSession, root: str, curation: Curation | None = No
     return build(_curation(spark, root, curation, True).core_tables())
 
 
-def constraint_violations(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    """Every declared constraint of the model and the run log with its count."""
+def constraint_violations(spark: SparkSession, root: str, curation: Curation | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """Every declared constraint of the model and the run tables with its count.  The
+    refresh log is that of ``warehouse_root``; without one it is empty."""
     from shelfwise.operators.constraints import constraint_violations as build, model_spec, run_log_spec
+    from shelfwise.plans.refresh import REFRESH_LOG_SCHEMA, Warehouse
 
     cur = _curation(spark, root, curation, True)
     tables = dict(cur.core_tables())
     tables["load_runs"] = cur.staging.load_runs()
+    tables["staged_ratings"] = cur.staging.ratings()
+    tables["rejection_ledger"] = cur.rejection_ledger
+    tables["refresh_log"] = Warehouse(spark, warehouse_root).refresh_events() if warehouse_root else spark.createDataFrame([], REFRESH_LOG_SCHEMA)
     return build(tables, {**model_spec(), **run_log_spec()})
 
 

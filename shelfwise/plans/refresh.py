@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators import quality
-from shelfwise.operators.constraints import constraint_violations, model_spec
+from shelfwise.operators.constraints import constraint_violations, model_spec, run_log_spec
 from shelfwise.operators.runs import SelectedRuns, select_runs
 from shelfwise.plans.curation import DEFAULT_AS_OF_YEAR, Curation
 from shelfwise.sources.schemas import LEDGER_SCHEMA
@@ -238,7 +238,11 @@ def refresh_core(
         cur.rejection_ledger.write.mode("overwrite").partitionBy("ingestion_run_id").parquet(ledger_path)
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)  # without any issue there is no file
 
-        bad = [r for r in constraint_violations(core, model_spec()).where(F.col("violation_count") > 0).collect()]
+        checked = core | {
+            "staged_ratings": staging.ratings(), "load_runs": staging.load_runs(),
+            "rejection_ledger": ledger, "refresh_log": wh.refresh_events(),
+        }
+        bad = [r for r in constraint_violations(checked, model_spec() | run_log_spec()).where(F.col("violation_count") > 0).collect()]
         if bad:
             detail = ", ".join(f"{r['table']}.{r['constraint']}={r['violation_count']}" for r in bad)
             raise PublishBlocked("constraint violations: " + detail)

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cooccurrence, dedupe, model
-from shelfwise.operators.constraints import constraint_violations
+from shelfwise.operators.constraints import constraint_violations, model_spec, run_log_spec
 from shelfwise.operators.graph import reader_book_components
 from shelfwise.operators.sketches import approx_distinct_readers, approx_score_quantiles
 
@@ -92,6 +92,27 @@ def test_constraint_cases(spark):
     assert got[("core_books", "fk_book_publisher")] == 0
 
 
+def test_constraints_of_run_tables(spark):
+    runs = spark.createDataFrame([(1,)], "ingestion_run_id long")
+    ledger = spark.createDataFrame(
+        [(1, "t", 5, "bad", "reject_record", None), (1, "t", 5, "bad", "null_field", None), (9, "t", 6, "bad", "other", None)],
+        "ingestion_run_id long, source_table string, source_record_id long, reason_code string, disposition string, reason_detail string",
+    )
+    log = spark.sql("SELECT 1L refresh_id, 0 event_seq, 1L amazon_rating_run_id, 8L amazon_book_run_id, 1L bx_book_run_id, 'done' status, now() event_time, '' error_message")
+    ratings = spark.sql("SELECT 7L source_staging_rating_id")
+    staged = spark.sql("SELECT 6L staging_rating_id")
+    spec = {k: v for k, v in run_log_spec().items() if k != "load_runs"}
+    ratings_spec = model_spec()["core_ratings"]
+    ratings_spec.not_null, ratings_spec.checks, ratings_spec.keys = [], [], []
+    spec["core_ratings"] = ratings_spec
+    tables = {"load_runs": runs, "rejection_ledger": ledger, "refresh_log": log, "core_ratings": ratings, "staged_ratings": staged}
+    got = {r["constraint"]: r["violation_count"] for r in constraint_violations(tables, spec).collect() if r["violation_count"]}
+    assert got == {
+        "uq_rejected_record_rule": 1, "disposition_enum": 1, "fk_rejected_record_run": 1,
+        "refresh_status_enum": 1, "fk_refresh_amazon_book_run_id": 1, "fk_rating_staging_row": 1,
+    }
+
+
 def _components_by_hand(edges):
     parent = {}
 
