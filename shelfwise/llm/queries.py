@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import chat_windows, hamming_search, line_dedup, near_duplicates, personal_data, piece_tokens, quality_outliers, secret_ledger, source_mix, toxicity
+from shelfwise.llm import chat_windows, hamming_search, line_dedup, near_duplicates, personal_data, piece_tokens, quality_outliers, secret_ledger, source_mix, toxicity, whitening
 from shelfwise.llm.words import word_count
 from shelfwise.session import fresh_work_dir, work_table
 
@@ -114,3 +114,18 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token ids and decoded text, as digests."""
     encoded = piece_tokens.encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), tokenizer_file())
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str, k: int = 4) -> DataFrame:
+    """The first ``k`` whitened components of every finite vector, one row each.  The fit counts
+    each different vector once."""
+    given = spark.read.parquet(f"{sf_dir}/embeddings.parquet").where(whitening.is_finite(F.col("embedding")))
+    vectors = given.select("vec_id", whitening.fixed_point(F.col("embedding")).alias("vector"))
+    distinct = work_table(vectors.select("vector").distinct(), "distinct-vectors")
+    fitted = whitening.fit_whitening(distinct)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    error = whitening.identity_error(distinct, fitted, k)
+    explained = F.array(*(F.lit(float(e)) for e in fitted.explained[:k]))
+    each = vectors.select("vec_id", whitening.deviation(F.col("vector"), fitted).alias("deviation"), F.posexplode(whitening.whitened(F.col("vector"), fitted, k)).alias("place", "whitened"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
