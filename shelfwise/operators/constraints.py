@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.isbn import is_valid_isbn10
 from shelfwise.functions.text import ci
+from shelfwise.functions.values import MAX_COUNTER
 
 
 @dataclass
@@ -36,12 +37,12 @@ def model_spec() -> dict[str, TableSpec]:
         "core_publishers": TableSpec(
             not_null=["publisher_key", "publisher_name"],
             keys=[("uq_publisher_key", ["publisher_key"], True)],
-            checks=[("publisher_name_length", _len_at_most("publisher_name", 500))],
+            checks=[("publisher_key_length", _len_at_most("publisher_key", 500)), ("publisher_name_length", _len_at_most("publisher_name", 500))],
         ),
         "core_authors": TableSpec(
             not_null=["author_key", "author_name"],
             keys=[("uq_author_key", ["author_key"], True)],
-            checks=[("author_name_length", _len_at_most("author_name", 500))],
+            checks=[("author_key_length", _len_at_most("author_key", 500)), ("author_name_length", _len_at_most("author_name", 500))],
         ),
         "core_genres": TableSpec(
             not_null=["genre_name", "canonical_genre"],
@@ -74,7 +75,8 @@ def model_spec() -> dict[str, TableSpec]:
             checks=[
                 ("score_range", F.col("score").between(1.0, 5.0)),
                 ("helpful_yes_within_total", F.col("helpful_yes") <= F.col("helpful_total")),
-                ("helpful_counts_unsigned", (F.col("helpful_yes") >= 0) & (F.col("helpful_total") >= 0)),
+                ("helpful_yes_range", F.col("helpful_yes").between(0, int(MAX_COUNTER))),
+                ("helpful_total_range", F.col("helpful_total").between(0, int(MAX_COUNTER))),
             ],
             references=[
                 ("fk_rating_book", "isbn10", "core_books", "isbn10"),
@@ -109,6 +111,9 @@ def run_log_spec() -> dict[str, TableSpec]:
             keys=[("pk_ingestion_run", ["ingestion_run_id"], False)],
             checks=[
                 ("status_enum", F.col("status").isin("loading", "loaded", "failed")),
+                ("source_name_length", _len_at_most("source_name", 64)),
+                ("source_file_length", _len_at_most("source_file", 255)),
+                ("run_error_message_length", _len_at_most("error_message", 1000)),
                 ("source_sha256_hex", F.col("source_sha256").rlike(r"^[0-9a-fA-F]{64}\z")),
             ],
         ),

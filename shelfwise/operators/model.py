@@ -60,7 +60,7 @@ def _publisher_names(eligible: DataFrame) -> DataFrame:
     return (
         eligible.where(~is_blank("publisher_name"))
         .select("isbn10", collapse_whitespace("publisher_name").alias("name"))
-        .where(F.char_length("name") <= MAX_PUBLISHER_LENGTH)
+        .where(~is_blank("name") & (F.char_length("name") <= MAX_PUBLISHER_LENGTH))
     )
 
 

@@ -46,6 +46,15 @@ def latest_loaded_runs(load_runs: DataFrame) -> DataFrame:
     )
 
 
+def previous_runs(load_runs: DataFrame) -> SelectedRuns:
+    """Of each source the loaded run before the newest one, or the newest if it is the only one."""
+    loaded = load_runs.where((F.col("status") == F.lit("loaded")) & F.col("source_name").isin(*REQUIRED_SOURCES))
+    newest = loaded.groupBy("source_name").agg(F.max("ingestion_run_id").alias("newest"))
+    older = F.max(F.when(F.col("ingestion_run_id") < F.col("newest"), F.col("ingestion_run_id")))
+    found = {r["source_name"]: r["run"] for r in loaded.join(newest, "source_name").groupBy("source_name", "newest").agg(F.coalesce(older, "newest").alias("run")).collect()}
+    return select_runs(load_runs, SelectedRuns(*(found.get(s) for s in REQUIRED_SOURCES)) if len(found) == len(REQUIRED_SOURCES) else None)
+
+
 def select_runs(load_runs: DataFrame, explicit: SelectedRuns | None = None) -> SelectedRuns:
     """Resolve the three run ids on the driver (the run log has one row per load).
 

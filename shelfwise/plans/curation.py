@@ -152,7 +152,7 @@ class Curation:
 
     @cached_property
     def kept_winners(self) -> DataFrame:
-        return model.kept_winners(self.rating_winners, self.core_books)
+        return model.kept_winners(self.rating_winners, self.eligible_books)
 
     @cached_property
     def core_readers(self) -> DataFrame:
@@ -174,14 +174,17 @@ class Curation:
     def core_book_genres(self) -> DataFrame:
         return model.core_book_genres(self.genre_tokens, self.core_books, self.core_genres)
 
-    SHARED_STAGES = (
+    # In the order in which each can be built from those before it.
+    STAGES = (
+        "flagged_ratings",
+        "title_identifier_map",
         "ranked_ratings",
         "resolved_books",
+        "author_tokens",
+        "genre_tokens",
         "core_publishers",
         "core_books",
         "core_genres",
-        "author_tokens",
-        "genre_tokens",
         "core_readers",
         "core_ratings",
         "core_authors",
@@ -189,22 +192,21 @@ class Curation:
         "core_book_genres",
     )
 
-    def materialize(self, upto: str | None = None) -> "Curation":
-        """Write the shared stages, in dependency order, as Parquet work tables in
-        the session's checkpoint folder.
+    def materialize(self, *stages: str) -> "Curation":
+        """Write the named stages (all, if none are named), and the two that nearly everything is
+        built from, as Parquet work tables in the session's checkpoint folder.
 
-        Jobs that read several model tables would otherwise re-derive the whole
-        model once per reference; after this each reference is a scan of a
-        written table (still pruned and filtered at the scan), and a lost
-        executor recomputes one stage only.
-        ``upto`` stops after the named stage, for jobs that need only the
-        first stages."""
+        A job names what it reads more than once; later plans then scan the written table
+        (still pruned and filtered at the scan) instead of deriving it again, and a lost
+        executor repeats one stage only.  Everything else stays part of the job's own plan."""
         from shelfwise.session import work_table
 
-        for name in self.SHARED_STAGES:
-            self.__dict__[name] = work_table(getattr(self, name), name)
-            if name == upto:
-                break
+        wanted = {"ranked_ratings", "resolved_books", *(stages or self.STAGES)}
+        if wanted - set(self.STAGES):
+            raise ValueError(f"unknown stages: {sorted(wanted - set(self.STAGES))}")
+        for name in self.STAGES:
+            if name in wanted:
+                self.__dict__[name] = work_table(getattr(self, name), name)
         for derived in ("rating_winners", "duplicate_losers", "title_counts", "modal_titles", "title_conflicts",
                         "title_gate_issues", "eligible_books", "kept_winners", "rejection_ledger"):
             self.__dict__.pop(derived, None)

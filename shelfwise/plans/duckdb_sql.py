@@ -240,7 +240,7 @@ genres AS (
     SELECT min(genre_name) AS genre_name FROM (SELECT DISTINCT genre_name FROM gtok) GROUP BY {_ck('genre_name')})),
 pubnames AS (
   SELECT isbn10, {_ws('publisher_name')} AS name FROM eligible WHERE NOT {_blank('publisher_name')}
-    AND length({_ws('publisher_name')}) <= 500),
+    AND NOT {_blank(_ws('publisher_name'))} AND length({_ws('publisher_name')}) <= 500),
 publishers AS (
   SELECT lower(min(name)) AS publisher_key, min(name) AS publisher_name FROM pubnames GROUP BY {_ck('lower(name)')}),
 books AS (
@@ -409,6 +409,20 @@ TOP_COOCCURRING_BOOKS = _with(
     "FROM cooc c LEFT JOIN books b USING (isbn10) ORDER BY position LIMIT 10"
 )
 
+_ALL_SEEDS = (
+    "SELECT seed_isbn10, CAST(row_number() OVER (PARTITION BY seed_isbn10 ORDER BY n DESC, average DESC, isbn10) AS INTEGER) AS position, isbn10, "
+    "n AS shared_positive_readers, average AS average_candidate_score FROM (SELECT a.isbn10 AS seed_isbn10, b.isbn10, count(*) AS n, "
+    f"{_mean('sum(CAST(b.score * 10 AS BIGINT))', 'count(*)')} AS average FROM ratings a JOIN ratings b ON a.source_user_id = b.source_user_id AND a.isbn10 <> b.isbn10 "
+    "WHERE a.score >= 4 AND b.score >= 4 GROUP BY ALL HAVING count(*) >= 5) QUALIFY position <= 10"
+)
+COOCCURRENCE_ALL_SEEDS = _with(_ALL_SEEDS)
+READER_RECOMMENDATIONS = _with(
+    "SELECT source_user_id, CAST(row_number() OVER (PARTITION BY source_user_id ORDER BY support DESC, isbn10) AS INTEGER) AS position, isbn10, title, support FROM ("
+    f"SELECT r.source_user_id, s.isbn10, CAST(sum(s.shared_positive_readers) AS BIGINT) AS support FROM ratings r JOIN ({_ALL_SEEDS}) s ON r.isbn10 = s.seed_isbn10 "
+    "WHERE r.score >= 4 AND NOT EXISTS (SELECT 1 FROM ratings o WHERE o.source_user_id = r.source_user_id AND o.isbn10 = s.isbn10) GROUP BY ALL) "
+    "LEFT JOIN books USING (isbn10) QUALIFY position <= 10"
+)
+
 
 RATINGS_RUN_DIFF = f"""
 WITH runs AS (
@@ -517,6 +531,8 @@ QUERIES = {
     "metadata_source_mix": METADATA_SOURCE_MIX,
     "cooccurrence_scores": COOCCURRENCE_SCORES,
     "top_cooccurring_books": TOP_COOCCURRING_BOOKS,
+    "cooccurrence_all_seeds": COOCCURRENCE_ALL_SEEDS,
+    "reader_recommendations": READER_RECOMMENDATIONS,
     "ratings_run_diff": RATINGS_RUN_DIFF,
     "quarantined_ratings": QUARANTINED_RATINGS,
     "rejection_ledger": REJECTION_LEDGER_WITH_DETAIL,

@@ -16,22 +16,27 @@ from shelfwise.operators import audit
 from shelfwise.operators.runs import SelectedRuns
 from shelfwise.operators.runs import latest_loaded_runs as _latest_loaded_runs
 from shelfwise.plans.curation import Curation
+from shelfwise.plans.refresh import PublishedModel
 from shelfwise.sources.schemas import AMAZON_BOOKS, BX_BOOKS, RATINGS
 from shelfwise.sources.staging import Staging
 
+Model = Curation | PublishedModel
 
-def _curation(spark: SparkSession, root: str, given: Curation | None, materialize: bool | str) -> Curation:
-    """The given curation (shared by a caller running several jobs), or a new
-    one; jobs that read several model tables checkpoint its shared stages (all
-    of them, or up to the named one)."""
+
+def _curation(spark: SparkSession, root: str, given: Model | None, materialize: bool | tuple[str, ...], warehouse_root: str | None = None) -> Model:
+    """Where a job finds the model: in the given one (shared by a caller running several
+    jobs), in the latest snapshot of the warehouse, or built from staging.
+
+    Building writes the stages that the job names because it reads them more than once
+    (all of them for True, none for False)."""
     if given is not None:
         return given
+    if warehouse_root:
+        return PublishedModel(spark, warehouse_root, root)
     cur = Curation(spark, root)
-    if materialize is True:
-        return cur.materialize()
-    if materialize:
-        return cur.materialize(upto=materialize)
-    return cur
+    if materialize is False:
+        return cur
+    return cur.materialize() if materialize is True else cur.materialize("ranked_ratings", *materialize)
 
 
 def latest_loaded_runs(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
@@ -104,6 +109,14 @@ def link_amazon_titles(spark: SparkSession, root: str, curation: Curation | None
     return _curation(spark, root, curation, False).amazon_links.select("staging_amazon_book_id", "isbn10", "outcome")
 
 
+def suggest_metadata_links(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+    """Books that title-keyed metadata without an exact link probably belongs to, for review."""
+    from shelfwise.operators.link_suggestions import suggest_links
+
+    cur = _curation(spark, root, curation, False)
+    return suggest_links(cur.amazon_links.where("isbn10 IS NULL"), cur.staged_ratings, cur.best_bx)
+
+
 def modal_titles(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     return _curation(spark, root, curation, False).modal_titles
 
@@ -125,146 +138,162 @@ def resolve_books(spark: SparkSession, root: str, curation: Curation | None = No
 
 
 def title_gate_issues(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").title_gate_issues.drop("ingestion_run_id")
+    return _curation(spark, root, curation, ()).title_gate_issues.drop("ingestion_run_id")
 
 
 def author_tokens(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").author_tokens
+    return _curation(spark, root, curation, ()).author_tokens
 
 
 def genre_tokens(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").genre_tokens
+    return _curation(spark, root, curation, ()).genre_tokens
 
 
 def core_genres(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").core_genres
+    return _curation(spark, root, curation, ()).core_genres
 
 
 def core_publishers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").core_publishers
+    return _curation(spark, root, curation, ()).core_publishers
 
 
 def core_books(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").core_books
+    return _curation(spark, root, curation, ()).core_books
 
 
 def core_readers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").core_readers
+    return _curation(spark, root, curation, ()).core_readers
 
 
 def core_ratings(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").core_ratings
+    return _curation(spark, root, curation, ()).core_ratings
 
 
 def core_authors(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").core_authors
+    return _curation(spark, root, curation, ()).core_authors
 
 
 def core_book_authors(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").core_book_authors
+    return _curation(spark, root, curation, ()).core_book_authors
 
 
 def core_book_genres(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").core_book_genres
+    return _curation(spark, root, curation, ()).core_book_genres
 
 
 def rejection_ledger(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
-    return _curation(spark, root, curation, "resolved_books").rejection_ledger
+    return _curation(spark, root, curation, ("flagged_ratings", "title_identifier_map")).rejection_ledger
 
 
 # -- serving and analytics ------------------------------------------------------
 
-def book_canonical_genres(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def book_canonical_genres(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.serving import book_canonical_genres as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("genre_tokens",), warehouse_root)
     return build(cur.core_books, cur.core_book_genres, cur.core_genres)
 
 
-def _canonical(cur: Curation) -> DataFrame:
+def _canonical(cur: Model) -> DataFrame:
     from shelfwise.operators.serving import book_canonical_genres as build
 
     return build(cur.core_books, cur.core_book_genres, cur.core_genres)
 
 
-def book_rating_stats(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def book_rating_stats(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.serving import book_rating_stats as build
 
-    cur = _curation(spark, root, curation, "core_ratings")
+    cur = _curation(spark, root, curation, (), warehouse_root)
     return build(cur.core_books, cur.core_ratings)
 
 
-def genre_rating_stats(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def genre_rating_stats(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.serving import genre_rating_stats as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("genre_tokens",), warehouse_root)
     return build(_canonical(cur), cur.core_ratings)
 
 
-def publisher_rating_stats(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def publisher_rating_stats(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.serving import publisher_rating_stats as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("core_publishers",), warehouse_root)
     return build(cur.core_books, cur.core_publishers, cur.core_ratings)
 
 
-def author_rating_stats(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def author_rating_stats(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.serving import author_rating_stats as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("author_tokens",), warehouse_root)
     return build(cur.core_authors, cur.core_book_authors, cur.core_ratings)
 
 
-def reader_rating_profile(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def reader_rating_profile(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.serving import reader_rating_profile as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("core_readers",), warehouse_root)
     return build(cur.core_readers, cur.core_ratings)
 
 
-def metadata_source_mix(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def metadata_source_mix(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.serving import metadata_source_mix as build
 
-    return build(_curation(spark, root, curation, False).core_books)
+    return build(_curation(spark, root, curation, (), warehouse_root).core_books)
 
 
-def _default_seed(cur: Curation) -> DataFrame:
+def _default_seed(cur: Model) -> DataFrame:
     from shelfwise.operators.cooccurrence import most_rated_book
 
     return most_rated_book(cur.core_ratings)
 
 
-def cooccurrence_scores(spark: SparkSession, root: str, seed: str | None = None, positive: float = 4.0, min_shared: int = 5, curation: Curation | None = None) -> DataFrame:
+def cooccurrence_scores(spark: SparkSession, root: str, seed: str | None = None, positive: float = 4.0, min_shared: int = 5, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     """Co-occurrence for ``seed``; by default the book with the most positive
     ratings, the heaviest seed the data holds."""
     from shelfwise.operators.cooccurrence import cooccurrence_scores as build
 
-    cur = _curation(spark, root, curation, "core_ratings")
+    cur = _curation(spark, root, curation, ("core_ratings",), warehouse_root)
     return build(cur.core_ratings, seed if seed is not None else _default_seed(cur), positive, min_shared)
 
 
-def top_cooccurring_books(spark: SparkSession, root: str, seed: str | None = None, positive: float = 4.0, min_shared: int = 5, k: int = 10, curation: Curation | None = None) -> DataFrame:
+def top_cooccurring_books(spark: SparkSession, root: str, seed: str | None = None, positive: float = 4.0, min_shared: int = 5, k: int = 10, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.cooccurrence import top_cooccurring_books as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("core_ratings", "genre_tokens"), warehouse_root)
     return build(
         cur.core_ratings, cur.core_books, _canonical(cur), seed if seed is not None else _default_seed(cur), positive, min_shared, k
     )
 
 
+def cooccurrence_all_seeds(spark: SparkSession, root: str, positive: float = 4.0, min_shared: int = 5, k: int = 10, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """What ``top_cooccurring_books`` finds, for every book at once."""
+    from shelfwise.operators.recommend import cooccurrence_all_seeds as build
+
+    return build(_curation(spark, root, curation, (), warehouse_root).core_ratings, positive, min_shared, k)
+
+
+def reader_recommendations(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """Up to ten unread books for every reader, from those related to the books they liked."""
+    from shelfwise.operators.recommend import cooccurrence_all_seeds as relate, reader_recommendations as build
+    from shelfwise.session import work_table
+
+    cur = _curation(spark, root, curation, ("core_ratings",), warehouse_root)
+    return build(cur.core_ratings, cur.core_books, work_table(relate(cur.core_ratings), "related-books"))
+
+
 # -- quality --------------------------------------------------------------------
 
 def rejected_counts(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import rejected_counts as build
 
-    cur = _curation(spark, root, curation, "resolved_books")
+    cur = _curation(spark, root, curation, ("flagged_ratings", "title_identifier_map"))
     return build(cur.rejection_ledger, cur.runs.ids())
 
 
-def reconcile_ratings(spark: SparkSession, root: str, run_id: int | None = None, curation: Curation | None = None) -> DataFrame:
+def reconcile_ratings(spark: SparkSession, root: str, run_id: int | None = None, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.quality import reconcile
 
-    cur = _curation(spark, root, curation, "core_ratings")
+    cur = _curation(spark, root, curation, ("flagged_ratings", "title_identifier_map"), warehouse_root)
     rid = cur.runs.ratings if run_id is None else run_id
     return reconcile(rid, cur.staging.ratings(rid), cur.core_ratings, cur.rejection_ledger)
 
@@ -272,39 +301,39 @@ def reconcile_ratings(spark: SparkSession, root: str, run_id: int | None = None,
 def rejection_profile(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
     from shelfwise.operators.quality import rejection_profile as build
 
-    cur = _curation(spark, root, curation, "resolved_books")
+    cur = _curation(spark, root, curation, ("flagged_ratings", "title_identifier_map"))
     return build(cur.rejection_ledger, cur.staging.load_runs(), cur.runs.ids())
 
 
-def field_coverage(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def field_coverage(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.quality import field_coverage as build
 
-    return build(_curation(spark, root, curation, False).core_books)
+    return build(_curation(spark, root, curation, (), warehouse_root).core_books)
 
 
-def relationship_coverage(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def relationship_coverage(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.quality import relationship_coverage as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("author_tokens", "genre_tokens"), warehouse_root)
     return build(cur.core_books, cur.core_book_authors, cur.core_book_genres)
 
 
-def table_signatures(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def table_signatures(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.quality import table_signatures as build
 
-    return build(_curation(spark, root, curation, True).core_tables())
+    return build(_curation(spark, root, curation, True, warehouse_root).core_tables())
 
 
-def orphan_report(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def orphan_report(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.quality import orphan_report as build
 
-    return build(_curation(spark, root, curation, True).core_tables())
+    return build(_curation(spark, root, curation, True, warehouse_root).core_tables())
 
 
-def domain_report(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def domain_report(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.quality import domain_report as build
 
-    return build(_curation(spark, root, curation, True).core_tables())
+    return build(_curation(spark, root, curation, ("core_ratings",), warehouse_root).core_tables())
 
 
 def constraint_violations(spark: SparkSession, root: str, curation: Curation | None = None, warehouse_root: str | None = None) -> DataFrame:
@@ -328,7 +357,7 @@ def quarantined_ratings(spark: SparkSession, root: str, out_root: str | None = N
     from shelfwise.operators.quarantine import quarantine_ratings
     from shelfwise.session import fresh_work_dir
 
-    cur = _curation(spark, root, curation, "resolved_books")
+    cur = _curation(spark, root, curation, ("flagged_ratings", "title_identifier_map"))
     q = quarantine_ratings(cur.staged_ratings, cur.rejection_ledger)
     path = (out_root or fresh_work_dir(spark, "quarantine")) + "/quarantined_ratings"
     q.write.mode("overwrite").parquet(path)
@@ -367,13 +396,49 @@ def compare_snapshots(spark: SparkSession, root: str, warehouse_root: str | None
     return compare(first, second)
 
 
-def rating_serving_layouts(spark: SparkSession, root: str, out_root: str | None = None, curation: Curation | None = None) -> DataFrame:
+def _two_snapshots(spark: SparkSession, root: str, warehouse_root: str | None, as_of_year: int):
+    """The warehouse, with the runs before the newest ones published and then the newest, and
+    both refresh ids."""
+    from shelfwise.operators.runs import previous_runs
+    from shelfwise.plans.refresh import Warehouse, refresh_core as run
+    from shelfwise.session import fresh_work_dir
+
+    warehouse = Warehouse(spark, warehouse_root or fresh_work_dir(spark, "warehouse"))
+    ids = []
+    for runs in (previous_runs(Staging(spark, root).load_runs()), None):
+        outcome = run(spark, root, warehouse.root, runs=runs, as_of_year=as_of_year).first()
+        if outcome["status"] != "succeeded":
+            raise RuntimeError("refresh failed: " + str(outcome["error_message"]))
+        ids.append(warehouse.latest_succeeded())
+    return warehouse, *ids
+
+
+def refresh_rating_aggregates(spark: SparkSession, root: str, warehouse_root: str | None = None, as_of_year: int = 2026) -> DataFrame:
+    """Store the rating aggregates of the model before the newest loads, refresh the model, bring
+    the aggregates up to date and return what changed."""
+    from shelfwise.plans.aggregates import AggregateStore
+
+    warehouse, old, new = _two_snapshots(spark, root, warehouse_root, as_of_year)
+    store = AggregateStore(spark, warehouse.path("rating_aggregates"))
+    store.update(warehouse, old)
+    return store.update(warehouse, new)
+
+
+def catalog_changes(spark: SparkSession, root: str, warehouse_root: str | None = None, as_of_year: int = 2026) -> DataFrame:
+    """Books that the newest loads added to the published catalogue, removed from it or changed."""
+    from shelfwise.operators.catalog_changes import catalog_changes as compare
+
+    warehouse, old, new = _two_snapshots(spark, root, warehouse_root, as_of_year)
+    return compare(warehouse.core(old), warehouse.core(new))
+
+
+def rating_serving_layouts(spark: SparkSession, root: str, out_root: str | None = None, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     """Write the book-first and reader-first copies of the ratings and return the
     book-first copy read back."""
     from shelfwise.plans.layouts import write_rating_layouts
     from shelfwise.session import fresh_work_dir
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("core_ratings",), warehouse_root)
     paths = write_rating_layouts(cur.core_ratings, out_root or fresh_work_dir(spark, "layouts"))
     return spark.read.parquet(paths["by_book"]).select("isbn10", "source_user_id", "score")
 
@@ -410,20 +475,10 @@ def post_refresh_quality_report(
     snapshot and its ledger; otherwise on the model built from the latest
     loaded runs."""
     from shelfwise.operators import quality
-    from shelfwise.plans.refresh import Warehouse
 
     staging = Staging(spark, root)
-    if warehouse_root:
-        wh = Warehouse(spark, warehouse_root)
-        rid = wh.latest_succeeded()
-        if rid is None:
-            raise LookupError("no refresh has succeeded yet")
-        ev = wh.refreshes().where(F.col("refresh_id") == rid).first()
-        runs = SelectedRuns(ev["amazon_rating_run_id"], ev["amazon_book_run_id"], ev["bx_book_run_id"])
-        core, ledger = wh.core(rid), wh.ledger()
-    else:
-        cur = _curation(spark, root, curation, True)
-        runs, core, ledger = cur.runs, cur.core_tables(), cur.rejection_ledger
+    cur = _curation(spark, root, curation, True, warehouse_root)
+    runs, core, ledger = cur.runs, cur.core_tables(), cur.rejection_ledger
 
     def named(df: DataFrame, report: str) -> DataFrame:
         return df.select(F.lit(report).alias("report"), F.col("check_name").alias("item"), F.col("violation_count").alias("value"))
@@ -455,40 +510,40 @@ def post_refresh_quality_report(
 
 # -- approximate and graph analytics ---------------------------------------------
 
-def approx_distinct_readers(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def approx_distinct_readers(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.sketches import approx_distinct_readers as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("genre_tokens",), warehouse_root)
     return build(_canonical(cur), cur.core_ratings)
 
 
-def approx_score_quantiles(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.sketches import approx_score_quantiles as build
 
-    cur = _curation(spark, root, curation, True)
+    cur = _curation(spark, root, curation, ("genre_tokens",), warehouse_root)
     return build(_canonical(cur), cur.core_ratings)
 
 
-def reader_book_components(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def reader_book_components(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     from shelfwise.operators.graph import reader_book_components as build
 
-    return build(_curation(spark, root, curation, "core_ratings").core_ratings)
+    return build(_curation(spark, root, curation, (), warehouse_root).core_ratings)
 
 
-def rating_score_model(spark: SparkSession, root: str, curation: Curation | None = None) -> DataFrame:
+def rating_score_model(spark: SparkSession, root: str, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     """Predicted scores of held-out core ratings from reader and book factors."""
     from shelfwise.operators.factorization import predict_held_out_scores
 
-    cur = _curation(spark, root, curation, "core_ratings")
+    cur = _curation(spark, root, curation, ("core_ratings",), warehouse_root)
     return predict_held_out_scores(cur.core_ratings)
 
 
-def similar_books_minhash(spark: SparkSession, root: str, seed: str | None = None, curation: Curation | None = None) -> DataFrame:
+def similar_books_minhash(spark: SparkSession, root: str, seed: str | None = None, curation: Model | None = None, warehouse_root: str | None = None) -> DataFrame:
     """Near neighbours of a seed book by estimated reader-set Jaccard similarity
     (MinHash, banded); by default the seed is the most-rated book."""
     from shelfwise.operators.similarity import minhash_signatures, similar_books
 
-    cur = _curation(spark, root, curation, "core_ratings")
+    cur = _curation(spark, root, curation, ("core_ratings",), warehouse_root)
     if seed is None:
         seed = _default_seed(cur).first()["isbn10"]
     from shelfwise.session import work_table

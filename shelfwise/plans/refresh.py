@@ -175,6 +175,34 @@ class Warehouse:
         return rows.join(latest, ["ingestion_run_id", "refresh_id"])
 
 
+class PublishedModel:
+    """The latest published snapshot, with the tables of a ``Curation`` as attributes, so that
+    every serving and quality job runs on either."""
+
+    def __init__(self, spark: SparkSession, warehouse_root: str, staging_root: str):
+        self.warehouse = Warehouse(spark, warehouse_root)
+        refresh_id = self.warehouse.latest_succeeded()
+        if refresh_id is None:
+            raise LookupError("no refresh has succeeded yet")
+        self._core = self.warehouse.core(refresh_id)
+        event = self.warehouse.refreshes().where(F.col("refresh_id") == refresh_id).first()
+        self.runs = SelectedRuns(event["amazon_rating_run_id"], event["amazon_book_run_id"], event["bx_book_run_id"])
+        self.staging = Staging(spark, staging_root)
+
+    def __getattr__(self, table: str) -> DataFrame:
+        try:
+            return self.__dict__["_core"][table]
+        except KeyError:
+            raise AttributeError(f"a published snapshot has no {table}") from None
+
+    def core_tables(self) -> dict[str, DataFrame]:
+        return dict(self._core)
+
+    @property
+    def rejection_ledger(self) -> DataFrame:
+        return self.warehouse.ledger()
+
+
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -221,16 +249,14 @@ def refresh_core(
         def work(name: str) -> str:
             return wh.snapshot_path(refresh_id, "_work/" + name)
 
-        # Shared stages, written once: the ranked ratings feed winners, losers,
-        # titles and the model; the resolved books feed every dimension.
-        ranked = _materialize(cur.ranked_ratings, work("ranked_ratings"))
-        cur.__dict__["ranked_ratings"] = ranked
-        cur.__dict__["resolved_books"] = _materialize(cur.resolved_books, work("resolved_books"))
+        # Shared stages, written once: the checked ratings feed the ledger and the title map, the
+        # ranked ones winners, losers and the model; the resolved books feed every dimension.
+        for stage in ("flagged_ratings", "title_identifier_map", "ranked_ratings", "resolved_books", "author_tokens", "genre_tokens"):
+            cur.__dict__[stage] = _materialize(getattr(cur, stage), work(stage))
         core: dict[str, DataFrame] = {}
         for table in ("core_publishers", "core_books", "core_genres"):
             core[table] = _materialize(getattr(cur, table), wh.snapshot_path(refresh_id, table))
             cur.__dict__[table] = core[table]
-        cur.__dict__["author_tokens"] = _materialize(cur.author_tokens, work("author_tokens"))
         for table in ("core_readers", "core_ratings", "core_authors", "core_book_authors", "core_book_genres"):
             core[table] = _materialize(getattr(cur, table), wh.snapshot_path(refresh_id, table))
             cur.__dict__[table] = core[table]

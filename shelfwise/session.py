@@ -25,6 +25,8 @@ def build_session(app_name: str = "shelfwise", master: str | None = None, shuffl
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # With adaptive execution, a union of inputs that are dealt alike may wrongly count as dealt so too.
+        .config("spark.sql.unionOutputPartitioning", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

@@ -8,8 +8,8 @@ newlines survive; each file is then read by one task, and many files load in
 parallel.  Nothing is trimmed or typed.  The last field loses trailing carriage
 returns and becomes NULL when empty.
 
-Row ids continue behind the largest id already staged for the source and rise in
-file order: by path, then by line.  Spark deals files to tasks by size, so each
+Row ids are unique over all runs, since each run has a range of its own, and rise in file
+order: by path, then by line.  Spark deals files to tasks by size, so each
 file's lines are counted first; the running total over the files is where a file's
 ids begin.
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.sources.run_log import RunLog, _exists
+from shelfwise.sources.run_log import RunLog, first_row_id
 from shelfwise.sources.schemas import SourceSpec
 from shelfwise.session import work_table
 
@@ -46,13 +46,6 @@ def read_source_csv(spark: SparkSession, spec: SourceSpec, path: str) -> DataFra
     return df.withColumn(last, F.nullif(F.regexp_replace(F.col(last), "\r+\\z", ""), F.lit("")))
 
 
-def max_staged_id(spark: SparkSession, spec: SourceSpec, table_path: str) -> int:
-    if not _exists(spark, table_path):
-        return 0
-    m = spark.read.schema(spec.staged_schema()).parquet(table_path).agg(F.max(spec.id_column).alias("m")).first()["m"]
-    return int(m or 0)
-
-
 def numbered(rows: DataFrame, first_id: int, id_column: str) -> DataFrame:
     """``rows`` (with ``_file``) numbered from ``first_id`` on by file and line.
 
@@ -71,19 +64,17 @@ def stage_csv(
     csv_path: str,
     staging_table_path: str,
     run_log: RunLog,
-    id_floor: int = 0,
 ) -> tuple[int, DataFrame]:
     """Stage one source's CSV files as a new run; returns (run id, staged rows).
 
     Opens the run as ``loading``, appends the rows to the staging table
     partitioned by run, then closes the run as ``loaded`` with its row count, or
-    as ``failed`` with the error.  ``id_floor`` is the largest row id known to
-    exist elsewhere (for example in an older copy of the table)."""
+    as ``failed`` with the error.  Other loads and streams may write to the table
+    meanwhile."""
     run_id, started = run_log.open_run(spec.source_name, csv_path)
     try:
-        base = max(max_staged_id(spark, spec, staging_table_path), id_floor) + 1
         rows = read_source_csv(spark, spec, csv_path)
-        staged = numbered(rows, base, spec.id_column).select(
+        staged = numbered(rows, first_row_id(run_id), spec.id_column).select(
             spec.id_column,
             F.lit(run_id).cast("bigint").alias("ingestion_run_id"),
             *spec.fields,

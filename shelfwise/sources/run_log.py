@@ -23,6 +23,15 @@ EVENT_SCHEMA = T.StructType(
 )
 
 
+ROWS_PER_RUN = 1 << 44
+
+
+def first_row_id(run_id: int) -> int:
+    """Where the row ids of a run begin.  Runs have separate ranges, so loads and streams can
+    go on side by side without ever giving an id twice."""
+    return run_id * ROWS_PER_RUN
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.sources.csv_stage import CSV_OPTIONS
-from shelfwise.sources.run_log import RunLog, _exists
+from shelfwise.sources.run_log import RunLog, _exists, first_row_id
 from shelfwise.sources.schemas import SourceSpec
 
-ID_BITS_PER_RUN = 44
-
 
 def _batch_counts_path(table_path: str, run_id: int) -> str:
     return f"{table_path.rstrip('/')}_batch_counts/ingestion_run_id={run_id}"
@@ -48,7 +46,7 @@ def _stage_batch(spec: SourceSpec, table_path: str, run_id: int):
         rows = rows.withColumn("_pos", F.monotonically_increasing_id()).withColumn("_pid", F.spark_partition_id())
         rows = rows.persist()
         per_part = sorted((r["_pid"], r["n"]) for r in rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-        start = (run_id << ID_BITS_PER_RUN) + _rows_before(spark, table_path, run_id, batch_id)
+        start = first_row_id(run_id) + _rows_before(spark, table_path, run_id, batch_id)
         offsets, acc = [], start
         for pid, n in per_part:
             offsets.append((pid, acc))

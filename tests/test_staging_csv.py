@@ -80,7 +80,7 @@ def test_ids_rise_by_file_and_line(spark, tmp_path):
         write_csv(tmp_path / "in" / name, BX_BOOKS, [("1", f"{name} {i:03d}", "", "", "", "", "x") for i in range(n)])
     _, rows = stage_csv(spark, BX_BOOKS, str(tmp_path / "in"), str(tmp_path / "staged_bx_books"), RunLog(spark, str(tmp_path / "runs")))
     found = sorted((r.staging_bx_book_id, r.title_raw) for r in rows.collect())
-    assert [i for i, _ in found] == list(range(1, 243)) and [t for _, t in found] == sorted(t for _, t in found)
+    assert [i - found[0][0] for i, _ in found] == list(range(242)) and [t for _, t in found] == sorted(t for _, t in found)
 
 
 def test_loaded_files_feed_a_refresh(spark, tmp_path):
