@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import work_table
+from shelfwise.session import discard, work_table
 
 
 def star_components(edges: DataFrame) -> DataFrame:
@@ -30,10 +30,12 @@ def star_components(edges: DataFrame) -> DataFrame:
         both = now.union(now.select("lo", "hi"))
         smallest = both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("root"))
         large = work_table(both.where("lo > hi").join(smallest, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo")).distinct(), "edges")
+        discard(now)
         roots = large.groupBy("hi").agg(F.min("lo").alias("root"))
         now = work_table(
             large.join(roots, "hi").where("lo > root").select(F.col("lo").alias("hi"), F.col("root").alias("lo")).union(roots).distinct(), "edges"
         )
+        discard(large)
 
 
 def reader_book_components(ratings: DataFrame) -> DataFrame:

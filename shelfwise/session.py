@@ -79,4 +79,14 @@ def work_table(df, label: str):
     spark = df.sparkSession
     path = fresh_work_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table._work_path = path
+    return table
+
+
+def discard(*tables) -> None:
+    """Delete tables that ``work_table`` has returned, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table._work_path)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
