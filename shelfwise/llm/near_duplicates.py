@@ -16,7 +16,7 @@ four standard errors from the limit; between, the shingles themselves are compar
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ SHINGLE = 5
 COORDINATES = 256
 BAND = 8
 BLOCK = 512
+BLOCK_BYTES = 1 << 25
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 SKETCH = StructType([StructField("bands", ArrayType(LongType())), StructField("signature", BinaryType())])
 
@@ -136,8 +137,9 @@ def shared_part(a: bytes, b: bytes) -> float:
     return both / (len(x) + len(y) - both)
 
 
-def new_links(left: np.ndarray, right: np.ndarray, similar: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Of all similar (left, right) pairs, just enough to connect what they connect."""
+def new_links(left: np.ndarray, right: np.ndarray, similar: np.ndarray, unsure: np.ndarray, verified: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+    """Of all (left, right) pairs that are similar, or unsure but verified, just enough to connect
+    what they connect.  Pairs that others connect already aren't verified."""
     nodes, group = np.unique(np.concatenate([left, right]), return_inverse=True)
     group = group.copy()
     label = np.arange(len(nodes))
@@ -148,6 +150,11 @@ def new_links(left: np.ndarray, right: np.ndarray, similar: np.ndarray) -> Itera
         for j in others[first[labels != label[mine[i]]]]:
             yield int(nodes[mine[i]]), int(nodes[j])
         label[np.isin(label, labels)] = label[mine[i]]
+    for i in np.flatnonzero(unsure.any(axis=1)):
+        for j in np.flatnonzero(unsure[i] & (label[theirs] != label[mine[i]])):
+            if label[theirs[j]] != label[mine[i]] and verified(i, j):
+                yield int(left[i]), int(right[j])
+                label[label == label[theirs[j]]] = label[mine[i]]
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -173,14 +180,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     def linked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             found = []
-            for row in batch.to_pylist():
-                sides = [np.array(row[x]) for x in ("a_ids", "b_ids")]
-                x, y = (np.frombuffer(b"".join(row[s]), np.uint8).reshape(-1, COORDINATES) for s in ("a_signatures", "b_signatures"))
+            for i in range(batch.num_rows):
+                row = {name: batch[name][i].values for name in batch.schema.names}
+                a, b = (np.asarray(row[s]) for s in ("a_ids", "b_ids"))
+                x, y = (np.frombuffer(b"".join(row[s].to_pylist()), np.uint8).reshape(-1, COORDINATES) for s in ("a_signatures", "b_signatures"))
                 alike = np.stack([agreement(s, y) for s in x])
-                found += [(a, b, True) for a, b in new_links(*sides, alike >= sure)]
-                i, j = np.nonzero((alike >= least) & (alike < sure))
-                found += [(a, b, False) for a, b in zip(sides[0][i].tolist(), sides[1][j].tolist()) if a != b]
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.bool_()))], names=["a", "b", "sure"])
+                verified = lambda i, j: shared_part(row["a_shingles"][i].as_py(), row["b_shingles"][j].as_py()) >= similarity
+                found += new_links(a, b, alike >= sure, (alike >= least) & (alike < sure), verified)
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in range(2)], names=["a", "b"])
 
     word = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     hashed = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.transform(word, lambda w: F.xxhash64(w)).alias("words"))
@@ -193,13 +200,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     met = work_table(keys.join(buckets, "key"), "document-buckets")
     signatures = work_table(chosen.join(met.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch.signature").dropDuplicates(["doc_id"]), "document-signatures")
 
+    def shingles_of(ends: DataFrame) -> DataFrame:
+        """(doc_id, shingles) of the given documents."""
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(ends, "doc_id", "left_semi").select("doc_id", F.transform(word, lambda w: F.xxhash64(w)).alias("words"))
+        own = texts.where("size(words) > 0").withColumn("content", content).join(classes, ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id"])
+        return work_table(own.select("doc_id", shingle_sets("words").alias("shingles")), "document-shingles")
+
     def verified(pairs: DataFrame) -> DataFrame:
         """Those (a, b) whose shingles are similar enough."""
         pairs = work_table(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "document-pairs")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = docs.select(F.col("doc_id").cast("long"), "text").join(ends, "doc_id", "left_semi").select("doc_id", F.transform(word, lambda w: F.xxhash64(w)).alias("words"))
-        own = texts.where("size(words) > 0").withColumn("content", content).join(classes, ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id"])
-        sets = work_table(own.select("doc_id", shingle_sets("words").alias("shingles")), "document-shingles")
+        sets = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
         return work_table(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(similar("x", "y")).select("a", "b"), "document-verified")
 
     # Each document with the first of its buckets.
@@ -210,16 +220,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     known = near.select(F.col("a").alias("doc_id"), F.col("b").alias("first"), F.lit(True).alias("near"))
     compared = work_table(estimated.join(known, ["doc_id", "first"], "left").select("doc_id", "first", ((F.col("alike") >= sure) | F.col("near").isNotNull()).alias("close")), "document-links")
 
-    # Those unlike it, with everything else in the bucket.
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK))
-    members = met.join(compared, ["doc_id", "first"], "left").join(signatures, "doc_id").withColumn("block", block)
-    gathered = [F.collect_list("doc_id"), F.collect_list("signature")]
-    apart = members.where("NOT close").groupBy("key", "block").agg(*(g.alias(f"a_{n}") for g, n in zip(gathered, ("ids", "signatures")))).drop("block")
-    open_keys = apart.select("key").distinct()
-    all_of = members.join(open_keys, "key", "left_semi").where("doc_id != first").groupBy("key", "block").agg(*(g.alias(f"b_{n}") for g, n in zip(gathered, ("ids", "signatures")))).drop("block")
-    rest = apart.join(all_of, "key").select("a_ids", "a_signatures", "b_ids", "b_signatures").mapInArrow(linked, "a long, b long, sure boolean")
-    rest = work_table(rest, "document-rest")
-    rest = rest.where("sure").select("a", "b").union(verified(rest.where("NOT sure").select("a", "b")))
+    # Those unlike it, with everything else in the bucket.  Shingles travel along, so that unsure
+    # pairs are settled where they meet; blocks hold a bounded number of documents and bytes.
+    known = met.join(compared, ["doc_id", "first"], "left")
+    members = work_table(known.join(known.where("NOT close").select("key").distinct(), "key", "left_semi"), "open-buckets")
+    members = members.join(signatures, "doc_id").join(shingles_of(members.select("doc_id").distinct()), "doc_id")
+    bytes_of = members.groupBy("key").agg(F.sum(F.octet_length("shingles")).alias("bytes"))
+    block = F.pmod(F.xxhash64("doc_id"), F.greatest(F.ceil(F.col("members") / BLOCK), F.ceil(F.col("bytes") / BLOCK_BYTES)))
+    members = members.join(bytes_of, "key").withColumn("block", block)
+    gathered = lambda side: [F.collect_list(c).alias(f"{side}_{n}") for c, n in (("doc_id", "ids"), ("signature", "signatures"), ("shingles", "shingles"))]
+    apart = members.where("NOT close").groupBy("key", "block").agg(*gathered("a")).drop("block")
+    all_of = members.where("doc_id != first").groupBy("key", "block").agg(*gathered("b")).drop("block")
+    rest = work_table(apart.join(all_of, "key").drop("key").mapInArrow(linked, "a long, b long"), "document-rest")
 
     groups = star_components(compared.where("close").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).union(rest))
     named = classes.join(groups, classes["doc_id"] == groups["node"], "left").select("content", F.coalesce("component", "doc_id").alias("group_id"))
