@@ -113,6 +113,22 @@ def test_constraints_of_run_tables(spark):
     }
 
 
+def test_width_and_range_limits(spark):
+    """One value at each limit passes and one beyond it fails."""
+    widths = {"source_name": 64, "source_file": 255, "error_message": 1000}
+    rows = [(1, *("x" * n for n in widths.values())), (2, *("x" * (n + 1) for n in widths.values()))]
+    runs = spark.createDataFrame(rows, "ingestion_run_id long, source_name string, source_file string, error_message string").selectExpr("*", "now() started_at", "'loaded' status", "'' || repeat('a', 64) source_sha256")
+    keys = lambda name: spark.createDataFrame([("k" * 500, "n"), ("j" * 501, "n")], f"{name}_key string, {name}_name string")
+    ratings = spark.createDataFrame([(0, 2**32 - 1), (2**32, 2**32)], "helpful_yes long, helpful_total long")
+    spec = model_spec()
+    spec["core_ratings"].not_null, spec["core_ratings"].keys, spec["core_ratings"].references = [], [], []
+    spec["core_ratings"].checks = [c for c in spec["core_ratings"].checks if c[0].startswith("helpful")]
+    tables = {"load_runs": runs, "core_publishers": keys("publisher"), "core_authors": keys("author"), "core_ratings": ratings}
+    got = {r["constraint"]: r["violation_count"] for r in constraint_violations(tables, spec | run_log_spec()).collect() if r["violation_count"]}
+    limits = ["source_name_length", "source_file_length", "run_error_message_length", "publisher_key_length", "author_key_length", "helpful_yes_range", "helpful_total_range"]
+    assert got == dict.fromkeys(limits, 1)
+
+
 def _components_by_hand(edges):
     parent = {}
 

@@ -12,6 +12,7 @@ from shelfwise.sources.run_log import RunLog
 from shelfwise.plans import jobs
 from shelfwise.sources.schemas import AMAZON_BOOKS, BX_BOOKS, RATINGS
 from shelfwise.sources.staging import Staging
+from shelfwise.streaming.staging_stream import open_stream_run, start_staging_stream
 
 # Made-up rows in the sources' dialect: doubled quotes, a quoted newline, \N for
 # NULL, a quoted empty field and an empty last field, CRLF line ends.
@@ -101,3 +102,17 @@ def test_loaded_files_feed_a_refresh(spark, tmp_path):
     assert len(changes) == 1
     with pytest.raises(ValueError, match="not two loaded"):
         jobs.ratings_run_diff(spark, root, old_run=loads[1])
+
+
+def test_a_stream_and_a_load_never_share_ids(spark, tmp_path):
+    """A stream's run stays open while files are loaded into the same table (made-up rows)."""
+    table, log, landing = str(tmp_path / "staged_bx_books"), RunLog(spark, str(tmp_path / "runs")), tmp_path / "landing"
+    rows = [("1", f"title {i}", "", "", "", "", "x") for i in range(5)]
+    run, _ = open_stream_run(log, BX_BOOKS, str(landing))
+    for i in range(2):
+        write_csv(landing / f"{i}.csv", BX_BOOKS, rows)
+        start_staging_stream(spark, BX_BOOKS, str(landing), table, str(tmp_path / "checkpoint"), run).awaitTermination()
+        write_csv(tmp_path / f"load{i}" / "part.csv", BX_BOOKS, rows)
+        stage_csv(spark, BX_BOOKS, str(tmp_path / f"load{i}"), table, log)
+    staged = spark.read.schema(BX_BOOKS.staged_schema()).parquet(table)
+    assert staged.count() == 20 == staged.select("staging_bx_book_id").distinct().count()
