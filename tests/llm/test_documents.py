@@ -75,6 +75,29 @@ def test_personal_data_of_odd_and_repeated_rows(spark):
     assert personal_data.personal_data(docs.where("false")).count() == 0
 
 
+def test_lookalikes_are_told_from_other_numbers(spark):
+    # All names, addresses and numbers are made up.
+    rng = random.Random(13)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    wanted, others, texts = [], [], []
+    for i in range(300):
+        a, b, c = digits(3), digits(3), digits(4)
+        phone = rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"0{a[:2]} {b}{c}", f"0{a[:2]}/{b}{c}"])
+        email = f"jo{i} " + rng.choice(["(at) host (dot) org", "[at] mail [dot] example [dot] com", "at shop dot example dot com"])
+        order, date = rng.choice([digits(9), f"{digits(2)}-{digits(6)}", f"2024/{digits(6)}"]), f"20{digits(2)}-0{rng.randrange(1, 10)}-1{digits(1)}"
+        for group, lead, own in ((wanted, "you can call ", phone), (wanted, "please write to: ", email), (others, "we have sent order ", order), (others, "it was open until ", date)):
+            lead = prose(rng, 5).translate(str.maketrans("", "", "0123456789")) + ", " + lead
+            group.append((len(texts), len(lead), len(lead) + len(own)))
+            texts.append(lead + own + " and more")
+    for strict in (0, 200):
+        docs = frame(spark, texts + [f"call +{digits(2)} {digits(3)} {digits(6)} or write to ann{i}@example.com now" for i in range(strict)])
+        spans = {(r.doc_id, s.start, s.end) for r in personal_data.personal_data(docs).collect() for s in r.spans}
+        for kind in (0, 1):
+            assert len(spans.intersection(wanted[kind::2])) >= 0.9 * len(wanted[kind::2])
+        touched = {s[0] for s in spans}
+        assert sum(o[0] in touched for o in others) <= 0.02 * len(others)
+
+
 # --- secrets
 
 
