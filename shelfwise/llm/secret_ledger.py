@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FINDINGS = "array<struct<start: int, place: int, kind: string, end: int>>"
+FINDINGS = "array<struct<start: int, place: int, kind: string, end: int, rule: string>>"
 LEDGER = f"blob string, rules array<string>, findings {FINDINGS}"
 
 
@@ -58,7 +58,7 @@ def matches(text: Column, rule: Rule, place: int) -> Column:
     def step(so_far: Column, pair: Column) -> Column:
         begin = so_far["at"] + F.length(pair["gap"])
         end = begin + F.coalesce(F.length(pair["whole"]), F.lit(0))
-        own = F.struct(begin.alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+        own = F.struct(begin.alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), end.alias("end"), F.lit(rule.name).alias("rule"))
         found = F.when(F.length(pair["value"]) >= rule.least, F.concat(so_far["found"], F.array(own).cast(FINDINGS))).otherwise(so_far["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
@@ -90,13 +90,13 @@ def scan_unseen(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) ->
 
 def document_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` with ``secrets``: what the rules find in each text, by start and then in the order
-    of the rules.
+    of the rules.  What other versions of a rule have found stays in the ledger only.
 
     Null texts count as empty.  Repeated rows get equal findings.  An existing column named
     ``secrets`` is replaced.
     """
     scan_unseen(docs.select("doc_id", "text"), ledger, rules)
-    wanted = F.filter("findings", lambda f: f["kind"].isin([r.kind for r in rules]))
+    wanted = F.filter("findings", lambda f: f["rule"].isin([r.name for r in rules]))
     known = read_ledger(docs.sparkSession, ledger).select(F.col("blob").alias("_blob"), F.sort_array(wanted).alias("secrets")).where(F.size("secrets") > 0)
     kept = [c for c in docs.columns if c != "secrets"]
     return docs.select(*kept, blob_id(F.col("text")).alias("_own")).join(known, F.col("_own") == F.col("_blob"), "left").select(*kept, F.coalesce("secrets", F.array().cast(FINDINGS)).alias("secrets"))
