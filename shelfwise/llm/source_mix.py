@@ -100,11 +100,12 @@ def mix_sources(docs: DataFrame, sizes: DataFrame, weights: Sequence[float] = (1
     Null sources form one source; sources without any words have a target of 0.
     Existing columns named like the three new ones are replaced.
     """
-    cuts = work_table(source_cuts(sizes, weights, seed), "mix-cuts").withColumnRenamed("source", "_source")
+    cuts = work_table(source_cuts(sizes, weights, seed), "mix-cuts")
+    cuts = cuts.select(F.col("source").alias("_source"), F.struct(*(c for c in cuts.columns if c != "source")).alias("_cut"))
     key = mixing_key(F.col("doc_id"), seed)
-    last = F.when(F.col("cut_key").isNull() | (key > F.col("cut_key")), 0).when(key < F.col("cut_key"), F.col("size")).otherwise(F.floor(F.col("size") * F.col("cut_share")))
+    last = F.when(F.col("_cut.cut_key").isNull() | (key > F.col("_cut.cut_key")), 0).when(key < F.col("_cut.cut_key"), F.col("size")).otherwise(F.floor(F.col("size") * F.col("_cut.cut_share")))
     kept = [c for c in docs.columns if c not in ("source_size", "target", "taken")]
-    return docs.select(*kept).join(cuts, F.col("source").eqNullSafe(F.col("_source"))).select(*kept, "source_size", "target", (F.col("epochs") * F.col("size") + last).cast("long").alias("taken"))
+    return docs.select(*kept).join(cuts, F.col("source").eqNullSafe(F.col("_source"))).select(*kept, "_cut.source_size", "_cut.target", (F.col("_cut.epochs") * F.col("size") + last).cast("long").alias("taken"))
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:
