@@ -123,6 +123,8 @@ def test_secrets_and_their_ledger(spark, tmp_path):
     newer = (*secret_ledger.RULES[1:], secret_ledger.Rule("assign", "token", version=2))
     secret_ledger.scan_unseen(docs.select("doc_id", "text"), ledger, newer)
     again = spark.read.parquet(ledger).where("array_contains(rules, 'assign-2')")
+    # What the first version found doesn't come back under the second.
+    assert {s.rule for r in secret_ledger.document_secrets(docs, ledger, newer).collect() for s in r.secrets} == {"access-1", "hex-1", "assign-2"}
     assert again.count() == blobs and again.where("size(rules) != 1").count() == 0
 
 
@@ -142,7 +144,7 @@ def test_quality_statistics_and_outliers(spark):
     clean = [prose(rng, rng.randrange(60, 400)) for _ in range(400)]
     broken = ["# $ % ".join(prose(rng, 90).split()) for _ in range(12)]
     texts += clean + broken
-    docs = frame(spark, texts, lambda i: None if i % 2 else "a").withColumn("kept", F.lit("old"))
+    docs = frame(spark, texts, lambda i: None if i % 2 else "a").withColumns({c: F.lit("old") for c in ("kept", "group", "scale", "m0")})
     rows = {r.doc_id: r for r in quality_outliers.quality_verdicts(docs).collect()}
     for i, t in enumerate(texts):
         r, own = rows[i], plain_statistics(t or "")
@@ -151,9 +153,25 @@ def test_quality_statistics_and_outliers(spark):
     first = len(texts) - len(clean) - len(broken)
     assert sum(rows[i].kept for i in range(first, first + len(clean))) == len(clean)
     assert not any(rows[i].kept for i in range(first + len(clean), len(texts)))
+    assert {(r.group, r.scale, r.m0) for r in rows.values()} == {("old",) * 3}
     assert quality_outliers.quality_verdicts(docs.where("false")).count() == 0
 
 
+def test_small_groups_are_judged_like_large_ones(spark):
+    rng = random.Random(14)
+    texts = [prose(rng, rng.randrange(60, 400)) for _ in range(500)]
+    for i in range(0, 500, 50):
+        texts[i] = "# $ % ".join(texts[i].split())
+    # Groups of 1 to 250 documents; the broken ones lie in groups of every size.
+    sizes = [1, 1, 2, 5, 20, 60, 161, 250]
+    places = [g for g, n in enumerate(sizes) for _ in range(n)]
+    rng.shuffle(places)
+    alone = places.index(0)
+    places[0], places[alone] = places[alone], places[0]
+    kept = {r.doc_id: r.kept for r in quality_outliers.quality_verdicts(frame(spark, texts, lambda i: f"s{places[i]}")).collect()}
+    assert {i for i, k in kept.items() if not k} == set(range(0, 500, 50))
+
+
 # --- lines
 
 
@@ -239,7 +257,7 @@ def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     names = [None, "a", "b", "c", "d", "é", "z"]
     rows = [(i, prose(rng, rng.randrange(1, 90)), "en", names[min(int(rng.expovariate(0.5)), 6)]) for i in range(900)] + [(9000 + i, t, "en", "empty" if not t else "a") for i, t in enumerate(["", None, "x " * 5000])]
-    docs = spark.createDataFrame(rows, DOCS).withColumn("size", word_count(F.col("text"))).withColumn("taken", F.lit("old"))
+    docs = spark.createDataFrame(rows, DOCS).withColumn("size", word_count(F.col("text"))).withColumns({"taken": F.lit("old"), "epochs": F.lit("old"), "cut_key": F.lit("old")})
     mixed = source_mix.mix_sources(docs, docs.select("doc_id", "source", "size"))
     found = mixed.collect()
     sizes = defaultdict(int)
