@@ -4,9 +4,8 @@ Documents that pass the plain rules are described by transformed statistics.  Fo
 language and source, a minimum-covariance-determinant estimate finds the mean and
 covariance of the three quarters of documents that lie closest together: from
 deterministic starts, concentration steps take the closest documents and estimate
-again; the start with the smallest determinant goes on.  Each estimate is then drawn
-towards that over all documents, the more so the smaller its group.  Documents far from
-the result in Mahalanobis distance are rejected.  A step needs partial aggregates per group
+again; the start with the smallest determinant goes on.  Documents far from the final
+estimate in Mahalanobis distance are rejected.  A step needs partial aggregates per group
 only, and a group's estimate is one row.
 """
 
@@ -22,7 +21,7 @@ from shelfwise.session import work_table
 
 SYMBOLS = r"[#*$%&|<>]"
 LEAST_WORDS = 50
-PRIOR = 100  # documents that the estimate over all groups counts for in each group
+LEAST_GROUP = 100
 # The least standard deviation taken for each statistic; smaller differences are noise.
 FLOORS = (0.08, 0.06, 0.10, 0.10)
 D = len(FLOORS)
@@ -75,32 +74,32 @@ def squared_distance() -> Column:
     return sum((v * v for v in z[1:]), z[0] * z[0])
 
 
-def factored(moments: DataFrame, keep: bool = False) -> DataFrame:
+def factored(moments: DataFrame) -> DataFrame:
     """Covariances c{i}{j} to the Cholesky factor l{i}{j} and the log of the determinant.  The
-    covariances stay if ``keep``.  The floors are added to the variances, so constant statistics leave the matrix regular."""
-    given = [f"c{i}{j}" for i, j in PAIRS]
+    floors are added to the variances, so constant statistics leave the matrix regular."""
     for i, j in PAIRS:
         rest = F.col(f"c{i}{j}") + (FLOORS[i] ** 2 if i == j else 0)
         for k in range(j):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         moments = moments.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l{j}{j}"))
-    return moments.withColumn("log_det", sum((2 * F.log(f"l{i}{i}") for i in range(1, D)), 2 * F.log("l00"))).drop(*(c for c in given if not keep))
+    return moments.withColumn("log_det", sum((2 * F.log(f"l{i}{i}") for i in range(1, D)), 2 * F.log("l00"))).drop(*(f"c{i}{j}" for i, j in PAIRS))
 
 
 def means_and_covariances(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.avg(x).alias(m) for x, m in zip(X, M)), *(F.covar_pop(X[i], X[j]).alias(f"c{i}{j}") for i, j in PAIRS))
 
 
-def concentrated(rows: DataFrame, estimates: DataFrame, keep: bool = False) -> DataFrame:
+def concentrated(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """One concentration step: estimates from the three quarters of each group that are closest."""
     apart = rows.join(estimates, "group").withColumn("d", squared_distance())
     near = work_table(apart.groupBy("group", "start").agg(F.percentile_approx("d", 0.75, 2000).alias("limit")).join(estimates, ["group", "start"]), "mcd-limits")
     close = rows.join(near, "group").where(squared_distance() <= F.col("limit"))
-    return work_table(factored(means_and_covariances(close, "group", "start"), keep), "mcd-estimates")
+    return work_table(factored(means_and_covariances(close, "group", "start")), "mcd-estimates")
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """One row per group of ``rows`` (group, x0, x1, ...): mean and covariances."""
+    """One row per group of ``rows`` (group, x0, x1, ...): mean, Cholesky factor and the scale that
+    makes the median squared distance that of the normal distribution."""
     middle = work_table(rows.groupBy("group").agg(*(F.percentile_approx(x, 0.5, 2000).alias(m) for x, m in zip(X, M))), "mcd-medians")
     spread = work_table(rows.join(middle, "group").groupBy("group", *M).agg(*(F.percentile_approx(F.abs(F.col(x) - F.col(m)), 0.5, 2000).alias(f"s{i}") for i, (x, m) in enumerate(zip(X, M)))), "mcd-spreads")
     scale = [F.greatest(1.4826 * F.col(f"s{i}"), F.lit(FLOORS[i])) for i in range(D)]
@@ -117,23 +116,10 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     for _ in range(2):
         found = concentrated(rows, found)
     found = work_table(found.withColumn("_place", F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start"))).where("_place = 1").drop("_place"), "mcd-best")
-    for last in (False, False, True):
-        found = concentrated(rows, found, last)
-    return found.drop("start", "log_det", *(f"l{i}{j}" for i, j in PAIRS))
-
-
-def drawn_together(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """One row per group of ``rows``: mean, Cholesky factor and ``scale``, which makes the median
-    squared distance that of the normal distribution.  All three are averages with those of the
-    group "" of all documents, which counts for ``PRIOR`` documents."""
-    everything = estimates.where("group = ''").select(*(F.col(c).alias(f"all_{c}") for c in estimates.columns if c != "group"))
-    own = F.col("n") / (F.col("n") + PRIOR)
-    drawn = lambda c: own * F.col(c) + (1 - own) * F.col(f"all_{c}")
-    moments = estimates.join(rows.groupBy("group").agg(F.count("*").alias("n")), "group").join(F.broadcast(everything))
-    found = work_table(factored(moments.select("group", "n", *(drawn(m).alias(m) for m in M), *(drawn(f"c{i}{j}").alias(f"c{i}{j}") for i, j in PAIRS))).drop("log_det"), "drawn-estimates")
-    medians = work_table(rows.join(found, "group").groupBy("group").agg((F.percentile_approx(squared_distance(), 0.5, 2000) / MEDIAN).alias("scale")), "distance-medians")
-    whole = F.broadcast(medians.where("group = ''").select(F.col("scale").alias("all_scale")))
-    return found.join(medians, "group").join(whole).withColumn("scale", drawn("scale")).drop("n", "all_scale")
+    for _ in range(3):
+        found = concentrated(rows, found)
+    medians = rows.join(found, "group").groupBy("group").agg((F.percentile_approx(squared_distance(), 0.5, 2000) / MEDIAN).alias("scale"))
+    return work_table(found.join(medians, "group").drop("start", "log_det"), "mcd-estimates")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -141,16 +127,18 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     ``base_failed``, ``distance`` and ``kept``.
 
     Base rules fail documents with fewer than 50 words or over half of their words in
-    repeated windows; they have no distance.  Null languages and sources are values of their own.  Columns
-    named like the new ones are replaced.
+    repeated windows; they have no distance.  Groups of fewer than 100 other documents share
+    one estimate.  Null languages and sources are values of their own.  Columns named like
+    the new ones are replaced.
     """
     new = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")
     others = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in ("text", *new)))
     # In a struct, no column can clash with those of the estimates.
-    stats = text_statistics(docs.select("text", F.to_json(F.struct("lang", "source")).alias("group"), others.alias("row"))).drop("text")
+    stats = text_statistics(docs.select("text", F.to_json(F.struct("lang", "source")).alias("own"), others.alias("row"))).drop("text")
     stats = stats.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     stats = work_table(stats.withColumns(dict(zip(X, (F.when(~F.col("base_failed"), f) for f in features())))), "text-statistics")
-    grouped = stats.where("NOT base_failed").select(F.explode(F.array("group", F.lit(""))).alias("group"), *X)
-    estimates = drawn_together(grouped, robust_estimates(grouped))
-    judged = stats.join(estimates, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), squared_distance() / F.greatest("scale", F.lit(1.0))))
+    sizes = work_table(stats.where("NOT base_failed").groupBy("own").count().select("own", F.when(F.col("count") >= LEAST_GROUP, F.col("own")).otherwise("").alias("group")), "quality-groups")
+    grouped = stats.join(sizes, "own", "left")
+    estimates = robust_estimates(grouped.where("NOT base_failed").select("group", *X))
+    judged = grouped.join(estimates, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), squared_distance() / F.greatest("scale", F.lit(1.0))))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF)).select("row.*", *new).drop("_")
