@@ -1,17 +1,17 @@
 """Recommendations for the whole catalogue: co-occurring books of every book, and what to
 offer every reader.
 
-Two books count as related when enough readers rated both highly.  Counting shared readers
-for every pair of books that some reader liked would grow with the square of what the
-heaviest readers rated.  Instead, readers are ranked from rare to frequent, and each book
-leaves out its ``min_shared - 1`` most frequent ones when it looks for partners.  Two books
-that share ``min_shared`` readers still meet through the rarest of these: at least
-``min_shared - 1`` shared readers are more frequent, so neither book has left it out.  Pairs
-that met are then counted exactly, through the readers of the smaller book.
+Two books count as related when enough readers rated both highly.  Every two books that a
+reader liked are counted, but these pairs never leave the task that counts them: books are
+dealt into blocks, and each reader's list is sent, in parts, to one task for every two blocks.
+There are enough blocks that a task counts a few million pairs, however much the heaviest
+readers rated.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +19,25 @@ from shelfwise.functions.values import mean_2dp, score_tenths
 from shelfwise.operators.cooccurrence import positive_ratings
 from shelfwise.session import work_table
 
+PAIRS_PER_TASK = 2_000_000
+
+
+def candidate_pairs(liked: DataFrame, min_shared: int, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """(a, b, shared, a_tenths, b_tenths): every two books of ``liked`` (isbn10, source_user_id,
+    and tenths if scores matter) that share ``min_shared`` readers, once.
 
-def candidate_pairs(liked: DataFrame, min_shared: int) -> DataFrame:
-    """(a, b) with a < b: every two books of ``liked`` (isbn10, source_user_id) that share
-    ``min_shared`` readers, and few others."""
-    reach = liked.groupBy("source_user_id").agg(F.count("*").alias("reach"))
-    ranked = Window.partitionBy("isbn10").orderBy(F.col("reach").desc(), F.col("source_user_id").desc())
-    known = liked.join(reach, "source_user_id")
-    frequent = known.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") < min_shared).select("isbn10", "source_user_id")
-    rare = work_table(known.where("reach > 1").join(frequent, ["isbn10", "source_user_id"], "left_anti").select("isbn10", "source_user_id"), "rare-readers")
-    return rare.withColumnRenamed("isbn10", "a").join(rare.withColumnRenamed("isbn10", "b"), "source_user_id").where("a < b").select("a", "b").distinct()
+    The last two add up what the shared readers gave either book."""
+    tenths = F.col("tenths") if "tenths" in liked.columns else F.lit(0)
+    n = F.count("*")
+    met = liked.groupBy("source_user_id").agg((n * (n - 1) / 2).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    blocks = max(1, math.ceil(math.sqrt(2 * met / pairs_per_task)))
+    parts = liked.groupBy("source_user_id", F.pmod(F.xxhash64("isbn10"), F.lit(blocks)).cast("int").alias("i")).agg(F.collect_list(F.struct(F.col("isbn10").alias("book"), tenths.alias("tenths"))).alias("x"))
+    both = parts.join(parts.select("source_user_id", F.col("i").alias("j"), F.col("x").alias("y")), "source_user_id").where("i < j OR (i = j AND size(x) > 1)")
+    # Dealt by task, equal pairs are together already, so grouping them moves nothing.
+    dealt = both.select((F.col("j") * (F.col("j") + 1) / 2 + F.col("i")).cast("int").alias("task"), "x", "y", (F.col("i") == F.col("j")).alias("same")).repartitionById(blocks * (blocks + 1) // 2, "task")
+    pairs = dealt.select("task", "same", "y", F.explode("x").alias("x")).select("task", "same", "x", F.explode("y").alias("y")).where("NOT same OR x.book < y.book")
+    counted = pairs.groupBy("task", F.col("x.book").alias("a"), F.col("y.book").alias("b")).agg(F.count("*").alias("shared"), F.sum("x.tenths").alias("a_tenths"), F.sum("y.tenths").alias("b_tenths"))
+    return counted.where(F.col("shared") >= min_shared).drop("task")
 
 
 def cooccurrence_all_seeds(ratings: DataFrame, positive: float = 4.0, min_shared: int = 5, k: int = 10) -> DataFrame:
@@ -38,21 +47,17 @@ def cooccurrence_all_seeds(ratings: DataFrame, positive: float = 4.0, min_shared
     The order is that of a single seed: shared readers, then average score, then ISBN."""
     if min_shared < 1:
         raise ValueError("books without a shared reader aren't related: min_shared must be 1 or more")
-    liked = positive_ratings(ratings, positive).select("isbn10", "source_user_id", score_tenths("score").alias("tenths"))
-    readers = liked.groupBy("isbn10").agg(F.count("*").alias("readers")).where(F.col("readers") >= min_shared)
-    liked = work_table(liked.join(readers, "isbn10"), "liked-books")
-    sizes = liked.select("isbn10", "readers").distinct()
-    pairs = candidate_pairs(liked, min_shared).join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-    ordered = pairs.select(F.when(F.col("n_a") <= F.col("n_b"), F.struct(F.col("a").alias("small"), F.col("b").alias("large"))).otherwise(F.struct(F.col("b").alias("small"), F.col("a").alias("large"))).alias("pair"))
-    each = ordered.select("pair.*").join(liked.select(F.col("isbn10").alias("small"), "source_user_id", F.col("tenths").alias("small_tenths")), "small")
-    both = each.join(liked.select(F.col("isbn10").alias("large"), "source_user_id", F.col("tenths").alias("large_tenths")), ["large", "source_user_id"])
-    counted = both.groupBy("small", "large").agg(F.count("*").alias("shared"), F.sum("small_tenths").alias("small_tenths"), F.sum("large_tenths").alias("large_tenths")).where(F.col("shared") >= min_shared)
-    entry = lambda seed, other: F.struct(F.col(seed).alias("seed"), F.col(other).alias("isbn10"), F.col(f"{other}_tenths").alias("tenths"))
-    scores = counted.select("shared", F.explode(F.array(entry("small", "large"), entry("large", "small"))).alias("of")).select(
-        F.col("of.seed").alias("seed_isbn10"), F.col("of.isbn10").alias("isbn10"), F.col("shared").alias("shared_positive_readers"), mean_2dp(F.col("of.tenths"), F.col("shared")).alias("average_candidate_score")
+    liked = work_table(positive_ratings(ratings, positive).select("isbn10", "source_user_id", score_tenths("score").alias("tenths")), "positive-ratings")
+    # Numbers in the order of the ISBNs stand for the books until the best are found.
+    books = work_table(liked.groupBy("isbn10").count().where(F.col("count") >= min_shared).orderBy("isbn10").select("isbn10", F.monotonically_increasing_id().alias("book")), "liked-books")
+    numbered = work_table(liked.join(books, "isbn10").select(F.col("book").alias("isbn10"), "source_user_id", "tenths"), "numbered-ratings")
+    entry = lambda seed, other: F.struct(F.col(seed).alias("seed"), F.col(other).alias("other"), F.col(f"{other}_tenths").alias("tenths"))
+    scores = candidate_pairs(numbered, min_shared).select("shared", F.explode(F.array(entry("a", "b"), entry("b", "a"))).alias("of")).select(
+        "of.seed", "of.other", F.col("shared").alias("shared_positive_readers"), mean_2dp(F.col("of.tenths"), F.col("shared")).alias("average_candidate_score")
     )
-    best = Window.partitionBy("seed_isbn10").orderBy(F.col("shared_positive_readers").desc(), F.col("average_candidate_score").desc(), F.col("isbn10"))
-    return scores.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select("seed_isbn10", "position", "isbn10", "shared_positive_readers", "average_candidate_score")
+    best = Window.partitionBy("seed").orderBy(F.col("shared_positive_readers").desc(), F.col("average_candidate_score").desc(), F.col("other"))
+    top = scores.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    return top.join(books.toDF("seed_isbn10", "seed"), "seed").join(books.toDF("isbn10", "other"), "other").select("seed_isbn10", "position", "isbn10", "shared_positive_readers", "average_candidate_score")
 
 
 def reader_recommendations(ratings: DataFrame, books: DataFrame, related: DataFrame, positive: float = 4.0, k: int = 10) -> DataFrame:

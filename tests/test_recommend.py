@@ -54,6 +54,18 @@ def test_related_books_of_every_seed(spark, ratings, least, k):
         assert candidate_pairs(liked, 5).count() < 60 * 59 / 2 / 2
 
 
+def test_pairs_counted_in_many_tasks(spark, ratings):
+    fans = defaultdict(set)
+    for (book, reader), score in ratings.items():
+        if score >= 4:
+            fans[book].add(reader)
+    liked = spark.createDataFrame([(b, r) for b in fans for r in fans[b]], "isbn10 string, source_user_id string")
+    pairs = candidate_pairs(liked, 3, pairs_per_task=200)
+    assert pairs.rdd.getNumPartitions() > 10
+    found = sorted((*sorted((r.a, r.b)), r.shared) for r in pairs.collect())
+    assert found == sorted((a, b, len(fans[a] & fans[b])) for a in fans for b in fans if a < b and len(fans[a] & fans[b]) >= 3)
+
+
 def test_recommendations_are_new_to_the_reader(spark, ratings):
     df = spark.createDataFrame([(*key, score) for key, score in ratings.items()], SCHEMA)
     books = spark.createDataFrame([(f"b{b:02d}", f"Book {b}") for b in range(60)], "isbn10 string, title string")
