@@ -20,16 +20,13 @@ def normalized_identifier(c: Column | str) -> Column:
     return F.upper(F.trim(col_of(c)))
 
 
-def _digit_value(v: Column, pos: int) -> Column:
-    ch = F.substring(v, pos, 1)
-    return F.when(ch == F.lit("X"), F.lit(10)).otherwise(F.ascii(ch) - F.lit(48))
-
-
 def is_valid_isbn10(c: Column | str) -> Column:
     """True for a valid ISBN-10 after trim and upper-case; False (never NULL) otherwise."""
     v = normalized_identifier(c)
-    weighted = sum((_digit_value(v, i) * F.lit(11 - i) for i in range(1, 11)), F.lit(0))
-    return F.coalesce(F.when(full_match(v, ISBN10_SHAPE), (weighted % 11) == 0), F.lit(False))
+    # Looked at only where the shape fits, so the first nine are digits.
+    digits = sum((F.ascii(F.substring(F.trim(col_of(c)), i, 1)) * F.lit(11 - i) for i in range(1, 10)), F.lit(-48 * 54))
+    last = F.when(v.endswith("X"), F.lit(10)).otherwise(F.ascii(F.substring(v, 10, 1)) - F.lit(48))
+    return F.coalesce(F.when(full_match(v, ISBN10_SHAPE), ((digits + last) % 11) == 0), F.lit(False))
 
 
 def identifier_issue(c: Column | str) -> Column:

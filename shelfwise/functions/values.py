@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import col_of, full_match, is_blank
 
-SCORE_SHAPE = r"[0-9]+(?:\.[0-9]+)?"
+# A whole plain number; its group holds the last integer digit, which only zeros may precede, and three places.
+SHORT_SCORE = r"\A0*([0-9](?:\.[0-9]{1,3}|\z))[0-9]*\z"
 DATE_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DIGITS = r"[0-9]+"
 # Largest value of an unsigned 32-bit counter.
@@ -24,20 +25,10 @@ def _strip_leading_zeros(c: Column) -> Column:
     return F.regexp_replace(c, r"^0+", "")
 
 
-def _score_short_text(s: Column) -> Column:
-    """``d.fff``: the integer digit and the first three fraction digits, or NULL
-    when the integer part is 10 or more (the score is then out of range)."""
-    whole = _strip_leading_zeros(F.regexp_extract(s, r"^([0-9]+)", 1))
-    frac = F.rpad(F.substring(F.regexp_extract(s, r"\.([0-9]+)$", 1), 1, 3), 3, "0")
-    digit = F.when(whole == F.lit(""), F.lit("0")).otherwise(whole)
-    return F.when(F.length(whole) <= 1, F.concat(digit, F.lit("."), frac))
-
-
 def score_value(c: Column | str) -> Column:
-    """The trimmed score as decimal(4,3) when it has the plain-number shape and an
-    integer part below 10; NULL otherwise."""
-    s = F.trim(col_of(c))
-    return F.when(full_match(s, SCORE_SHAPE), (_score_short_text(s)).try_cast("decimal(4,3)"))
+    """The trimmed score as decimal(4,3), cut after three places, when it has the
+    plain-number shape and an integer part below 10; NULL otherwise."""
+    return F.regexp_extract(F.trim(col_of(c)), SHORT_SCORE, 1).try_cast("decimal(4,3)")
 
 
 def is_valid_score(c: Column | str, lo: float = 1.0, hi: float = 5.0) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.isbn import identifier_issue
+from shelfwise.functions.isbn import is_valid_isbn10, normalized_identifier
 from shelfwise.functions.text import is_blank, trim_spaces
 from shelfwise.functions.values import (
     helpfulness_is_invalid,
@@ -54,9 +54,13 @@ class Rule:
 
 
 def identifier_rules(col: str = "identifier_raw") -> list[Rule]:
-    issue = identifier_issue(col)
-    return [Rule(code, REJECT, F.coalesce(issue == F.lit(code), F.lit(False))) for code in
-            ("missing_identifier", "unsupported_asin", "invalid_isbn10")]
+    # Each says only what it needs: the JVM doesn't compile a generated method that is too long.
+    asin = normalized_identifier(col).startswith("B0")
+    return [
+        Rule("missing_identifier", REJECT, is_blank(col)),
+        Rule("unsupported_asin", REJECT, ~is_blank(col) & asin),
+        Rule("invalid_isbn10", REJECT, ~is_blank(col) & ~asin & ~is_valid_isbn10(col)),
+    ]
 
 
 def user_id_rule(col: str = "user_id_raw", max_len: int = MAX_USER_ID_LENGTH) -> Rule:

@@ -99,9 +99,12 @@ def core_readers(kept: DataFrame) -> DataFrame:
 
 
 def core_ratings(kept: DataFrame, readers: DataFrame) -> DataFrame:
-    """The fact table: each kept rating under its reader's canonical spelling."""
+    """The fact table: each kept rating under its reader's canonical spelling.
+
+    Only the different spellings are compared ignoring case and accents, which is slow."""
     r = readers.select(ci("source_user_id").alias("_k"), F.col("source_user_id").alias("_reader"))
-    return kept.withColumn("_k", ci("source_user_id")).join(r, "_k").select(
+    spellings = kept.select("source_user_id").distinct().withColumn("_k", ci("source_user_id")).join(r, "_k").drop("_k")
+    return kept.join(spellings, "source_user_id").select(
         "isbn10",
         F.col("_reader").alias("source_user_id"),
         "score",

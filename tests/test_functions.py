@@ -1,5 +1,6 @@
 """Column functions on hand-made edge values."""
 
+import re
 import zlib
 from fractions import Fraction
 
@@ -14,6 +15,7 @@ from shelfwise.functions.values import (
     is_valid_score,
     mean_2dp,
     published_year_is_invalid,
+    score_value,
     typed_score,
 )
 from shelfwise.operators.audit import user_id_rule
@@ -100,3 +102,20 @@ def test_crc32_signature_matches_zlib(spark):
         want ^= zlib.crc32(text.encode("utf-8"))
     assert got == want
     assert df.where("false").agg(crc32_signature(["a"])).first()[0] == 0
+
+
+def test_rating_rules_fit_a_method_that_the_jvm_compiles(spark, capsys):
+    from shelfwise.operators.audit import accepted, rating_rules, with_issues
+    from shelfwise.operators.cleaning import type_ratings
+
+    raw = ["identifier_raw", "title_raw", "user_id_raw", "score_raw", "review_time_raw", "review_summary_raw", "helpful_yes_raw", "helpful_total_raw"]
+    staged = spark.range(9).select(F.col("id").alias("staging_rating_id"), F.col("id").alias("ingestion_run_id"), *[F.concat(F.lit(c), F.col("id")).alias(c) for c in raw])
+    type_ratings(accepted(with_issues(staged, rating_rules()))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_scores_are_cut_after_three_places(spark):
+    vals = ["0", "000", "05", "010", "4.9999", "0004.25", "12.5", "5.", ".5", "5\n", " 3 ", "1e0", "", None]
+    want = ["0.000", "0.000", "5.000", None, "4.999", "4.250", None, None, None, None, "3.000", None, None, None]
+    assert [None if v is None else str(v) for v in one_col(spark, vals, score_value)] == want
