@@ -226,6 +226,17 @@ def test_lines_with_a_few_words_replaced_are_found(spark):
     assert len(removed) >= 0.99 * len(alike)
 
 
+def test_similar_lines_are_found_among_many_that_share_their_word_pairs(spark):
+    rng, texts = random.Random(8), []
+    for _ in range(300):
+        line = [rng.choice("the of and to in is on by at an it or".split()) + "x" * 3 for _ in range(16)]
+        copy = list(line)
+        copy[rng.randrange(16)] = "new"
+        texts += [" ".join(line), " ".join(copy)]
+    removed = {r.doc_id for r in line_dedup.deduplicate_lines(frame(spark, texts)).where("size(removed_lines) > 0").collect()}
+    assert removed >= set(range(1, 600, 2))
+
+
 def test_similar_lines_are_within_the_edit_distance(spark):
     rng = random.Random(10)
     lines = [" ".join(rng.choice(["a", "bb", "ab", "abc", "ba"]) for _ in range(rng.randrange(1, 9))) for _ in range(60)]
