@@ -22,7 +22,7 @@ MAX_COUNTER = "4294967295"
 
 
 def _strip_leading_zeros(c: Column) -> Column:
-    return F.regexp_replace(c, r"^0+", "")
+    return F.ltrim(c, F.lit("0"))
 
 
 def score_value(c: Column | str) -> Column:
@@ -55,24 +55,16 @@ def typed_review_date(c: Column | str) -> Column:
     return F.when(~is_blank(c) & full_match(c, DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def digits_greater(a: Column, b: Column) -> Column:
-    """a > b for two all-digit strings of any length, compared as whole numbers."""
-    a0, b0 = _strip_leading_zeros(a), _strip_leading_zeros(b)
-    return (F.length(a0) > F.length(b0)) | ((F.length(a0) == F.length(b0)) & (a0 > b0))
+def counter_value(c: Column | str) -> Column:
+    """The count as bigint when it is all digits, ten at most after leading zeros; NULL otherwise."""
+    c = col_of(c)
+    return F.when(full_match(c, "0*[0-9]{1,10}"), c.try_cast("bigint"))
 
 
 def helpfulness_is_invalid(yes: Column | str, total: Column | str) -> Column:
     """Malformed, over 2^32-1, or more helpful votes than total votes."""
-    y, t = col_of(yes), col_of(total)
-    y_digits, t_digits = full_match(y, DIGITS), full_match(t, DIGITS)
-    y_bad = ~is_blank(y) & ~F.coalesce(y_digits, F.lit(False))
-    t_bad = ~is_blank(t) & ~F.coalesce(t_digits, F.lit(False))
-    limit = F.lit(MAX_COUNTER)
-    over = (F.coalesce(y_digits, F.lit(False)) & digits_greater(y, limit)) | (
-        F.coalesce(t_digits, F.lit(False)) & digits_greater(t, limit)
-    )
-    inverted = F.coalesce(y_digits & t_digits & digits_greater(y, t), F.lit(False))
-    return y_bad | t_bad | F.coalesce(over, F.lit(False)) | inverted
+    bad = lambda c: ~is_blank(c) & F.coalesce(counter_value(c) > int(MAX_COUNTER), F.lit(True))
+    return bad(yes) | bad(total) | F.coalesce(counter_value(yes) > counter_value(total), F.lit(False))
 
 
 def typed_count(c: Column | str) -> Column:

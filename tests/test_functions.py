@@ -63,6 +63,13 @@ def test_helpfulness(spark):
     assert got == [False, True, True, True, True, False, True, False, True]
 
 
+def test_vote_counts_are_compared_without_replacing_text(spark):
+    rows = spark.createDataFrame([("007", "7"), ("8", "007"), ("0", "000"), ("0004294967296", "9")], "y string, t string")
+    invalid = helpfulness_is_invalid("y", "t")
+    assert [r[0] for r in rows.select(invalid).collect()] == [False, True, False, True]
+    assert "regexp_replace" not in str(invalid)  # it took most of the time of all row rules
+
+
 def test_published_years(spark):
     vals = ["2005.0", "2005.00", "2005.5", "1449", "1450", "2027", "2028", "0", "unknown", "19 99", "", None]
     bx = one_col(spark, vals, lambda c: published_year_is_invalid(c, True, 2026))
