@@ -17,6 +17,14 @@ from shelfwise.functions.text import ci
 RANK = "_rank"
 
 
+def different(rows: DataFrame) -> DataFrame:
+    """The different rows, to be grouped ignoring case and accents.
+
+    Spark leaves ``distinct()`` out where repeats don't change the groups' results.  Every row
+    would then be sorted by the slow comparison, so here the rows are counted too."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_times")).where("_times > 0").drop("_times")
+
+
 def rank_ratings(typed: DataFrame) -> DataFrame:
     """Typed ratings with their rank inside (isbn10, reader): 1 is the winner.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.taxonomy import canonical_genre
 from shelfwise.functions.text import ci, collapse_whitespace, is_blank
+from shelfwise.operators.dedupe import different
 
 MAX_AUTHOR_LENGTH = 500
 MAX_GENRE_LENGTH = 255
@@ -35,7 +36,7 @@ def author_tokens(eligible: DataFrame) -> DataFrame:
     p = p.select("isbn10", collapse_whitespace("piece").alias("name")).where(
         F.char_length("name") <= MAX_AUTHOR_LENGTH
     )
-    g = p.distinct().groupBy("isbn10", ci(F.lower("name")).alias("_k")).agg(F.min("name").alias("author_name"))
+    g = different(p).groupBy("isbn10", ci(F.lower("name")).alias("_k")).agg(F.min("name").alias("author_name"))
     return g.select("isbn10", "author_name", F.lower("author_name").alias("author_key"))
 
 
@@ -45,13 +46,13 @@ def genre_tokens(eligible: DataFrame) -> DataFrame:
     p = p.select("isbn10", F.lower(collapse_whitespace("piece")).alias("genre_name")).where(
         F.char_length("genre_name") <= MAX_GENRE_LENGTH
     )
-    g = p.distinct().groupBy("isbn10", ci("genre_name").alias("_k")).agg(F.min("genre_name").alias("genre_name"))
+    g = different(p).groupBy("isbn10", ci("genre_name").alias("_k")).agg(F.min("genre_name").alias("genre_name"))
     return g.select("isbn10", "genre_name")
 
 
 def core_genres(tokens: DataFrame) -> DataFrame:
     """(genre_name, canonical_genre): every distinct label and its class."""
-    labels = tokens.select("genre_name").distinct()
+    labels = different(tokens.select("genre_name"))
     g = labels.groupBy(ci("genre_name").alias("_k")).agg(F.min("genre_name").alias("genre_name"))
     return g.select("genre_name", canonical_genre("genre_name").alias("canonical_genre"))
 
@@ -66,7 +67,7 @@ def _publisher_names(eligible: DataFrame) -> DataFrame:
 
 def core_publishers(eligible: DataFrame) -> DataFrame:
     """(publisher_key, publisher_name); names are never split on commas."""
-    names = _publisher_names(eligible).select("name").distinct()
+    names = different(_publisher_names(eligible).select("name"))
     g = names.groupBy(ci(F.lower("name")).alias("_k")).agg(F.min("name").alias("publisher_name"))
     return g.select(F.lower("publisher_name").alias("publisher_key"), "publisher_name")
 
@@ -94,7 +95,7 @@ def kept_winners(winners: DataFrame, books: DataFrame) -> DataFrame:
 
 def core_readers(kept: DataFrame) -> DataFrame:
     """(source_user_id): one row per reader, ignoring case and accents."""
-    spellings = kept.select("source_user_id").distinct()
+    spellings = different(kept.select("source_user_id"))
     return spellings.groupBy(ci("source_user_id").alias("_k")).agg(F.min("source_user_id").alias("source_user_id")).drop("_k")
 
 
@@ -118,7 +119,7 @@ def core_ratings(kept: DataFrame, readers: DataFrame) -> DataFrame:
 
 def core_authors(tokens: DataFrame) -> DataFrame:
     """(author_key, author_name) per author key over all books."""
-    names = tokens.select("author_name").distinct()
+    names = different(tokens.select("author_name"))
     g = names.groupBy(ci(F.lower("author_name")).alias("_k")).agg(F.min("author_name").alias("author_name"))
     return g.select(F.lower("author_name").alias("author_key"), "author_name")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.isbn import is_valid_isbn10, normalized_identifier
 from shelfwise.functions.text import ci, is_blank, trim_spaces
+from shelfwise.operators.dedupe import different
 
 
 def title_identifier_map(staged_ratings: DataFrame) -> DataFrame:
@@ -25,8 +26,7 @@ def title_identifier_map(staged_ratings: DataFrame) -> DataFrame:
     )
     # Reduce to distinct binary (title, isbn) first: the collated grouping below
     # sorts, and this map-side reduction keeps that sort at catalog size.
-    distinct_pairs = rows.distinct()
-    return distinct_pairs.groupBy(ci("title").alias("_k")).agg(
+    return different(rows).groupBy(ci("title").alias("_k")).agg(
         F.min("title").alias("title_key"),
         F.min("isbn10").alias("isbn10"),
         F.count_distinct("isbn10").alias("identifier_count"),

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cooccurrence, dedupe, model
+from shelfwise.operators import cooccurrence, dedupe, model, titles
 from shelfwise.operators.constraints import constraint_violations, model_spec, run_log_spec
 from shelfwise.operators.graph import reader_book_components
 from shelfwise.operators.sketches import approx_distinct_readers, approx_score_quantiles
@@ -27,6 +27,16 @@ def test_winner_tie_breaks(spark):
     assert sorted(r[0] for r in losers.select("staging_rating_id").collect()) == [1, 4, 5]
 
 
+def test_titles_and_readers_are_compared_once_per_spelling(spark, capsys):
+    staged = spark.createDataFrame([("0306406152", "Über", "ann"), ("0306406152", "uber", "Ann")] * 3, "identifier_raw string, title_raw string, user_id_raw string")
+    found = titles.title_identifier_map(staged)
+    readers = model.core_readers(staged.withColumnRenamed("user_id_raw", "source_user_id"))
+    assert [tuple(r) for r in found.collect()] == [("uber", "0306406152", 1)] and [r[0] for r in readers.collect()] == ["Ann"]
+    for rows in (found, readers):
+        rows.explain()
+        assert " HashAggregate(" in capsys.readouterr().out  # a plain distinct() would be left out
+
+
 def test_author_and_genre_tokens(spark):
     eligible = spark.createDataFrame(
         [("A", "Ann  Lee, ann lee,,Bo", "['Fiction', Drama \u00a0Arts ,Fiction"), ("B", "Doe, Jane", None)],
