@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.isbn import is_valid_isbn10
 from shelfwise.functions.text import ci
 from shelfwise.functions.values import MAX_COUNTER
+from shelfwise.operators.dedupe import one_spelling
 
 
 @dataclass
@@ -163,8 +164,12 @@ def constraint_violations(tables: dict[str, DataFrame], spec: dict[str, TableSpe
             for c in cols:
                 present = present & F.col(c).isNotNull()
             keyed = df.where(present)
-            key_cols = [ci(c).alias(f"_k{i}") if collated else F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)]
-            dup = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+            if collated and len(cols) > 1:  # in a longer key, values repeat
+                keyed = keyed.select(*cols)
+                for c in cols:
+                    keyed = one_spelling(keyed, c)
+                collated = False
+            dup = keyed.groupBy(*[ci(c).alias(f"_k{i}") if collated else F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)]).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
             parts.append(
                 dup.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violation_count")).select(
                     F.lit(name).alias("table"), F.lit(cname).alias("constraint"), F.lit("unique").alias("kind"), "violation_count"

@@ -25,6 +25,15 @@ def different(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("_times")).where("_times > 0").drop("_times")
 
 
+def one_spelling(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with a single spelling in ``column`` of values that are equal ignoring case and accents.
+
+    Only the different values are compared that way, which is slow."""
+    groups = different(rows.select(F.col(column).alias("_spelling"))).groupBy(ci("_spelling").alias("_k")).agg(F.collect_list("_spelling").alias("_all"))
+    respelled = groups.where(F.size("_all") > 1).select(F.explode("_all").alias(column), F.array_min("_all").alias("_one"))
+    return rows.join(respelled, column, "left").withColumn(column, F.coalesce("_one", column)).drop("_one")
+
+
 def rank_ratings(typed: DataFrame) -> DataFrame:
     """Typed ratings with their rank inside (isbn10, reader): 1 is the winner.
 

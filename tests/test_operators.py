@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cooccurrence, dedupe, model, titles
-from shelfwise.operators.constraints import constraint_violations, model_spec, run_log_spec
+from shelfwise.operators.constraints import TableSpec, constraint_violations, model_spec, run_log_spec
 from shelfwise.operators.graph import reader_book_components
 from shelfwise.operators.sketches import approx_distinct_readers, approx_score_quantiles
 
@@ -37,6 +37,19 @@ def test_titles_and_readers_are_compared_once_per_spelling(spark, capsys):
         assert " HashAggregate(" in capsys.readouterr().out  # a plain distinct() would be left out
 
 
+def test_one_spelling(spark):
+    rows = spark.createDataFrame([(1, "ann"), (2, "Ann"), (3, "Ánn"), (4, "bo"), (5, "bo"), (6, None)], "id int, reader string")
+    assert {r["id"]: r["reader"] for r in dedupe.one_spelling(rows, "reader").collect()} == {1: "Ann", 2: "Ann", 3: "Ann", 4: "bo", 5: "bo", 6: None}
+
+
+def test_key_of_two_columns_ignores_case(spark, capsys):
+    ratings = spark.createDataFrame([("A", "ann"), ("A", "Ánn"), ("B", "ann"), ("A", "bo"), ("A", "bo"), (None, "bo")], "isbn10 string, source_user_id string")
+    found = constraint_violations({"t": ratings}, {"t": TableSpec(keys=[("pk", ["isbn10", "source_user_id"], True)])})
+    assert [r["violation_count"] for r in found.collect()] == [2]
+    found.explain()
+    assert " HashAggregate(keys=[isbn10" in capsys.readouterr().out.replace("key=", "keys=")  # not sorted by the slow comparison
+
+
 def test_author_and_genre_tokens(spark):
     eligible = spark.createDataFrame(
         [("A", "Ann  Lee, ann lee,,Bo", "['Fiction', Drama \u00a0Arts ,Fiction"), ("B", "Doe, Jane", None)],
