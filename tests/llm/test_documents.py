@@ -251,6 +251,15 @@ def test_lines_full_of_one_word_are_compared(spark):
     assert rows == {0: [], 1: [0]}
 
 
+def test_lines_that_share_only_short_words_are_not_compared(spark, monkeypatch):
+    rng, compared, edit_similar = random.Random(14), [], line_dedup.edit_similar
+    monkeypatch.setattr(line_dedup, "edit_similar", lambda pairs, similarity: compared.append(pairs.count()) or edit_similar(pairs, similarity))
+    own = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(10)) for _ in range(24))
+    texts = ["it is to be in or at on by an of the as " + own() for _ in range(40)]
+    assert line_dedup.deduplicate_lines(frame(spark, texts)).where("size(removed_lines) > 0").count() == 0
+    assert compared == [0, 0]
+
+
 # --- mixing
 
 
